@@ -223,3 +223,59 @@ FROM invoice_lines
 """
 
 DEDUPE_INVOICE_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"
+
+
+# ---------------------------------------------------------------- merged totals
+
+def invoice_summary_of(lines: DataFrame) -> DataFrame:
+    """Per invoice of one batch: total, line count and smallest customer id."""
+    return (lines.where(F.col("InvoiceNo").isNotNull()).groupBy("InvoiceNo")
+            .agg(sum_or_zero(line_total()).alias("total"), F.count(F.lit(1)).alias("lines"),
+                 F.min("CustomerID").alias("customer_id")))
+
+
+def merge_invoice_totals(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Upsert a batch summary into the stored totals by ``InvoiceNo``.
+
+    Totals and counts add and the customer is the smaller id, so merging
+    batches in any order equals summarising all lines at once.  Invoices
+    absent from the batch keep their rows; new invoices are inserted.
+    """
+    if stored is None:
+        return batch
+    both = stored.unionByName(batch)
+    return both.groupBy("InvoiceNo").agg(F.sum("total").alias("total"),
+                                         F.sum("lines").cast("bigint").alias("lines"),
+                                         F.min("customer_id").alias("customer_id"))
+
+
+def upsert_invoice_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep a stored table of invoice totals current, merging the lines
+    quarter by quarter of invoice time (undated lines as their own batch),
+    as periodic loads would arrive.  A ledger of merged batches makes a
+    rerun skip what is already merged."""
+    base = location or job_dir(spark, "upsert_invoice_totals", table_path(data_dir, "invoice_lines"))
+    table, ledger = f"{base}/invoice_totals", f"{base}/merged_batches"
+    from shopkeep.session import cut_lineage, path_exists
+    lines = invoice_lines(spark, data_dir).withColumn(
+        "batch", F.coalesce(F.date_format(F.date_trunc("quarter", invoice_time()), "yyyy-MM"),
+                            F.lit("undated")))
+    done = set()
+    if path_exists(spark, ledger):
+        done = {r["batch"] for r in spark.read.parquet(ledger).collect()}
+    keys = [r["batch"] for r in lines.select("batch").distinct().orderBy("batch").collect()]
+    stored = spark.read.parquet(table) if path_exists(spark, table) else None
+    for key in keys:
+        if key in done:
+            continue
+        batch = invoice_summary_of(lines.where(F.col("batch") == key))
+        stored = cut_lineage(merge_invoice_totals(stored, batch))
+        stored.write.mode("overwrite").parquet(table)
+        spark.createDataFrame([(key,)], "batch string").write.mode("append").parquet(ledger)
+    return spark.read.parquet(table)
+
+
+UPSERT_INVOICE_TOTALS_SQL = f"""
+SELECT InvoiceNo, coalesce(sum({_T}), 0.0) AS total, count(*) AS lines, min(CustomerID) AS customer_id
+FROM invoice_lines WHERE InvoiceNo IS NOT NULL GROUP BY InvoiceNo
+"""
