@@ -22,7 +22,8 @@ def parse_local_time(col: Column | str, layouts=INVOICE_LAYOUTS) -> Column:
     ``try_to_timestamp`` decides whether a layout fits (strict calendar
     checks, no exception under ANSI mode); the value itself comes from
     ``to_timestamp_ntz`` so the wall-clock time never passes through the
-    session zone.
+    session zone.  For the invoice layouts prefer ``invoice_time``, which
+    avoids the parser altogether.
     """
     c = F.col(col) if isinstance(col, str) else col
     branches = None
@@ -34,9 +35,38 @@ def parse_local_time(col: Column | str, layouts=INVOICE_LAYOUTS) -> Column:
     return branches.otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
+ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SHOP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+
+
 def invoice_time(col: Column | str = "InvoiceDate") -> Column:
-    """The invoice time of a line, or null when its date cannot be read."""
-    return parse_local_time(col)
+    """The invoice time of a line, or null when its date cannot be read.
+
+    Same result as ``parse_local_time`` with the two invoice layouts, built
+    without a date parser: a regular expression checks the layout, the
+    fields are cut out with plain string functions, and
+    ``try_make_timestamp_ntz`` rejects impossible dates and times.  Failed parses raise no exceptions internally, which
+    keeps the expression fast on columns with many unreadable values.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+
+    def num(text: Column) -> Column:
+        return text.cast("int")
+
+    iso_ts = F.when(num(F.substring(c, 18, 2)) < 60, F.try_make_timestamp_ntz(
+        num(F.substring(c, 1, 4)), num(F.substring(c, 6, 2)), num(F.substring(c, 9, 2)),
+        num(F.substring(c, 12, 2)), num(F.substring(c, 15, 2)), num(F.substring(c, 18, 2))))
+    day_part, time_part = F.substring_index(c, " ", 1), F.substring_index(c, " ", -1)
+    shop_ts = F.try_make_timestamp_ntz(
+        num(F.substring_index(day_part, "/", -1)),
+        num(F.substring_index(day_part, "/", 1)),
+        num(F.substring_index(F.substring_index(day_part, "/", 2), "/", -1)),
+        num(F.substring_index(time_part, ":", 1)),
+        num(F.substring_index(time_part, ":", -1)),
+        F.lit(0))
+    return (F.when(c.rlike(ISO_TEXT), iso_ts)
+            .when(c.rlike(SHOP_TEXT), shop_ts)
+            .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
 def month_text(ts: Column) -> Column:

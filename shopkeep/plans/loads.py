@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopkeep.functions.text import strip_whitespace
-from shopkeep.session import cut_lineage, job_dir, path_exists, ship_library
+from shopkeep.session import cut_lineage, job_dir, path_exists, ship_library, spread
 from shopkeep.sinks.tables import check_table_name
 from shopkeep.sources.json_docs import inspect_metadata_documents
 from shopkeep.sources.tables import read_table, table_path
@@ -165,7 +165,7 @@ def metadata_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspected_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its strict-JSON inspection, checkpointed."""
     ship_library(spark)
-    docs = metadata_docs(spark, data_dir)
+    docs = spread(metadata_docs(spark, data_dir))
     return cut_lineage(docs.select("doc_id", "metadata",
                                    inspect_metadata_documents(F.col("metadata")).alias("m")))
 

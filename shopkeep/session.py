@@ -143,3 +143,19 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Documents stored one per row (landed files) are parsed by Python
+    workers, and a small table written as one row group scans as a single
+    task; redistributing such input before the parse uses every core.
+    Large inputs already scan in many partitions and pass through unchanged.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if current < cores else df
