@@ -130,7 +130,7 @@ FROM order_exports
 """
 
 _NULL_COUNTS = """
-SELECT name AS column, missing, rows FROM (
+SELECT name AS "column", missing, rows FROM (
   SELECT count(*) AS rows,
          count(*) - count(order_id) AS order_id, count(*) - count(customer_id) AS customer_id,
          count(*) - count(order_date) AS order_date, count(*) - count(ship_city) AS ship_city,
@@ -143,13 +143,13 @@ UNPIVOT (missing FOR name IN (order_id, customer_id, order_date, ship_city, ship
 """
 
 NULL_PROFILE_SQL = f"""
-SELECT column, CAST(missing AS BIGINT) AS missing, missing / rows AS share
+SELECT "column", CAST(missing AS BIGINT) AS missing, missing / rows AS share
 FROM ({_NULL_COUNTS}) WHERE missing > 0
 """
 
 COLUMN_MEDIANS_SQL = """
-SELECT column, median, CAST("values" AS BIGINT) AS "values" FROM (
-  SELECT 'order_id' AS column, median(CAST(order_id AS DOUBLE)) AS median, count(order_id) AS "values" FROM d
+SELECT "column", median, CAST("values" AS BIGINT) AS "values" FROM (
+  SELECT 'order_id' AS "column", median(CAST(order_id AS DOUBLE)) AS median, count(order_id) AS "values" FROM d
   UNION ALL SELECT 'customer_id', median(CAST(customer_id AS DOUBLE)), count(customer_id) FROM d
   UNION ALL SELECT 'unit_count', median(unit_count), count(unit_count) FROM d
   UNION ALL SELECT 'order_total', median(order_total), count(order_total) FROM d
@@ -171,7 +171,7 @@ g AS (
       CASE WHEN count(DISTINCT coalesce(priority, '<null>')) > 1 THEN 'priority' END,
       CASE WHEN count(DISTINCT coalesce(coupon, '<null>')) > 1 THEN 'coupon' END,
       CASE WHEN count(DISTINCT coalesce(CAST(legacy_ref AS VARCHAR), '<null>')) > 1 THEN 'legacy_ref' END
-    ], x -> x IS NOT NULL)) AS columns
+    ], lambda x: x IS NOT NULL)) AS columns
   FROM d GROUP BY order_id)
 SELECT order_id, CAST(versions AS BIGINT) AS versions, columns FROM g WHERE versions >= 2
 """
