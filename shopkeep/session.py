@@ -49,19 +49,19 @@ def build_session(master: str | None = None, app_name: str = "shopkeep",
     return builder.getOrCreate()
 
 
+WORK_DIR_CONF = "spark.shopkeep.workDir"
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for written tables, checkpoints and state.
 
-    Uses ``spark.checkpoint.dir`` when the session names one.  Otherwise the
-    folder ``_shopkeep`` under the session's warehouse directory (shared
-    storage on a cluster) is recorded as the checkpoint folder, so every job
-    of the session agrees on it.
+    In order: the session setting ``spark.shopkeep.workDir`` (a runtime
+    setting, so one session can point jobs elsewhere), the cluster's
+    ``spark.checkpoint.dir``, else the folder ``_shopkeep`` under the
+    session's warehouse directory, which is shared storage on a cluster.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_shopkeep"
-        spark.conf.set(CHECKPOINT_CONF, root)
+    root = (spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shopkeep")
     _ensure_rdd_checkpoint_dir(spark, root)
     return root.rstrip("/")
 
