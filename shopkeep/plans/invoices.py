@@ -279,3 +279,27 @@ UPSERT_INVOICE_TOTALS_SQL = f"""
 SELECT InvoiceNo, coalesce(sum({_T}), 0.0) AS total, count(*) AS lines, min(CustomerID) AS customer_id
 FROM invoice_lines WHERE InvoiceNo IS NOT NULL GROUP BY InvoiceNo
 """
+
+
+def country_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country spellings that differ only by case or surrounding whitespace.
+
+    One row per spelling of a country key (lower-cased, stripped) that has
+    two or more spellings, with its line count and the number of spellings.
+    """
+    from shopkeep.functions.text import strip_whitespace
+    lines = invoice_lines(spark, data_dir).where(F.col("Country").isNotNull())
+    per = lines.groupBy(F.lower(strip_whitespace("Country")).alias("country_key"), "Country") \
+        .agg(F.count(F.lit(1)).alias("lines"))
+    counts = per.groupBy("country_key").agg(F.count(F.lit(1)).alias("variants"))
+    return (per.join(counts, "country_key").where(F.col("variants") >= 2)
+            .select("country_key", "Country", "lines", F.col("variants").cast("bigint")))
+
+
+COUNTRY_SPELLING_VARIANTS_SQL = r"""
+WITH p AS (SELECT lower(regexp_replace(Country, '^[\s\x0b\x1c-\x1f\x85\pZ]+|[\s\x0b\x1c-\x1f\x85\pZ]+$', '', 'g'))
+                  AS country_key, Country, count(*) AS lines
+           FROM invoice_lines WHERE Country IS NOT NULL GROUP BY 1, 2),
+v AS (SELECT country_key, count(*) AS variants FROM p GROUP BY 1)
+SELECT country_key, Country, lines, variants FROM p JOIN v USING (country_key) WHERE variants >= 2
+"""

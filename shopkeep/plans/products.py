@@ -155,3 +155,19 @@ FROM (SELECT Description, CAST(sum(Quantity) AS BIGINT) AS quantity
       FROM invoice_lines WHERE Description IS NOT NULL GROUP BY Description)
 ORDER BY quantity DESC, Description LIMIT 10
 """
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of purchase invoices per count of distinct stock codes on them."""
+    baskets = basket_lines(invoice_lines(spark, data_dir))
+    sizes = baskets.groupBy("InvoiceNo").agg(F.count(F.lit(1)).alias("codes"))
+    return sizes.groupBy("codes").agg(F.count(F.lit(1)).alias("invoices")).select(
+        F.col("codes").cast("bigint"), F.col("invoices").cast("bigint"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH b AS (SELECT DISTINCT InvoiceNo, StockCode FROM invoice_lines
+           WHERE NOT starts_with(InvoiceNo, 'C') AND Quantity > 0 AND StockCode IS NOT NULL)
+SELECT codes, count(*) AS invoices FROM (SELECT InvoiceNo, count(*) AS codes FROM b GROUP BY InvoiceNo)
+GROUP BY codes
+"""
