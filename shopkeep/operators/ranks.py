@@ -14,12 +14,15 @@ Here the value at an exact rank is found in three distributed passes:
    rank plus the rows below equals the wanted rank.
 
 Targets are given as ``(label, p, rank)`` where ``rank`` maps the group's
-count ``n`` (a Column) to the wanted 1-based rank.
+count ``n`` (a Column, or an int for an ungrouped column) to the wanted
+1-based rank.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 SKETCH_ACCURACY = 100_000
 BRACKET = 2e-4
 
-Target = tuple[str, float, Callable[[Column], Column]]
+Target = tuple[str, float, Callable]
 
 
 def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
@@ -43,6 +46,8 @@ def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
     fractions: list[float] = []
     for _, p, _ in targets:
         fractions += [max(0.0, p - bracket), min(1.0, p + bracket)]
+    if not groups:
+        return _values_at_ranks_whole(vals, targets, fractions, accuracy)
     stats = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", fractions, accuracy).alias("_br"))
@@ -50,10 +55,9 @@ def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
         F.struct(F.lit(label).alias("target"), rank(F.col("n")).cast("long").alias("k"),
                  F.col("_br")[2 * i].alias("lo"), F.col("_br")[2 * i + 1].alias("hi"))
         for i, (label, _, rank) in enumerate(targets)]
-    tgt = (stats.select(*groups, "n", F.inline(F.array(*per_target))))
+    tgt = stats.select(*groups, "n", F.inline(F.array(*per_target)))
 
-    joined = vals.join(tgt, on=groups, how="inner") if groups else vals.crossJoin(tgt)
-    checks = joined.groupBy(*groups, "target").agg(
+    checks = vals.join(tgt, on=groups, how="inner").groupBy(*groups, "target").agg(
         F.count_if(F.col("_v") < F.col("lo")).alias("below"),
         F.count_if((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))).alias("inside"))
     tgt = tgt.join(checks, on=groups + ["target"], how="left")
@@ -64,7 +68,7 @@ def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
         F.when(fits, F.col("hi")).alias("hi"),
         F.when(fits, F.col("below")).otherwise(F.lit(0)).alias("below"))
 
-    cand = vals.join(tgt, on=groups, how="inner") if groups else vals.crossJoin(tgt)
+    cand = vals.join(tgt, on=groups, how="inner")
     cand = cand.where((F.col("lo").isNull() | (F.col("_v") >= F.col("lo")))
                       & (F.col("hi").isNull() | (F.col("_v") <= F.col("hi"))))
     w = Window.partitionBy(*groups, "target").orderBy("_v")
@@ -73,11 +77,56 @@ def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
     return picked.select(*groups, "target", "n", F.col("_v").alias("value"))
 
 
-def lower_middle(n: Column) -> Column:
+def _values_at_ranks_whole(vals: DataFrame, targets: Sequence[Target], fractions: list[float],
+                           accuracy: int) -> DataFrame:
+    """The ungrouped case: the few brackets are one-row statistics, so they
+    come back to the driver as literals and no join is needed."""
+    spark = vals.sparkSession
+    stats = vals.agg(F.count(F.lit(1)).alias("n"),
+                     F.percentile_approx("_v", fractions, accuracy).alias("br")).first()
+    n = stats["n"]
+    if not n:
+        return spark.createDataFrame([], "target string, n long, value double")
+    plan = []
+    for i, (label, _, rank) in enumerate(targets):
+        plan.append([label, int(rank(n)), stats["br"][2 * i], stats["br"][2 * i + 1]])
+    counts = vals.agg(*[F.count_if(F.col("_v") < F.lit(lo)).alias(f"b{i}")
+                        for i, (_, _, lo, _) in enumerate(plan)],
+                      *[F.count_if(F.col("_v").between(F.lit(lo), F.lit(hi))).alias(f"i{i}")
+                        for i, (_, _, lo, hi) in enumerate(plan)]).first()
+    for i, item in enumerate(plan):
+        below, inside, k = counts[f"b{i}"], counts[f"i{i}"], item[1]
+        if below < k <= below + inside:
+            item.append(below)
+        else:
+            item[2], item[3] = None, None
+            item.append(0)
+    member = F.array(*[
+        F.when((F.lit(lo).isNull() | (F.col("_v") >= F.lit(lo)))
+               & (F.lit(hi).isNull() | (F.col("_v") <= F.lit(hi))), F.lit(i))
+        for i, (_, _, lo, hi, _) in enumerate(plan)])
+    cand = vals.select("_v", F.explode(F.filter(member, lambda x: x.isNotNull())).alias("_t"))
+    w = Window.partitionBy("_t").orderBy("_v")
+    below = F.array(*[F.lit(item[4]).cast("long") for item in plan])
+    ks = F.array(*[F.lit(item[1]).cast("long") for item in plan])
+    labels = F.array(*[F.lit(item[0]) for item in plan])
+    picked = (cand.withColumn("_rank", F.row_number().over(w) + F.element_at(below, F.col("_t") + 1))
+              .where(F.col("_rank") == F.element_at(ks, F.col("_t") + 1)))
+    return picked.select(F.element_at(labels, F.col("_t") + 1).alias("target"),
+                         F.lit(n).cast("long").alias("n"), F.col("_v").alias("value"))
+
+
+def lower_middle(n):
+    """Rank of the lower middle value: floor((n + 1) / 2)."""
+    if isinstance(n, int):
+        return (n + 1) // 2
     return F.floor((n + 1) / 2)
 
 
-def upper_middle(n: Column) -> Column:
+def upper_middle(n):
+    """Rank of the upper middle value: ceil((n + 1) / 2)."""
+    if isinstance(n, int):
+        return n // 2 + 1
     return F.ceil((n + 1) / 2)
 
 
@@ -93,8 +142,10 @@ def exact_medians(values: DataFrame, value: str, group_cols: Sequence[str] = ())
             .agg((F.sum("value") / F.lit(2.0)).alias("median"), F.max("n").alias("values")))
 
 
-def nearest_rank(p: float) -> Callable[[Column], Column]:
-    """Nearest-rank quantile: rank ceil(p x n), at least 1."""
-    def rank(n: Column) -> Column:
+def nearest_rank(p: float):
+    """Nearest-rank quantile: rank ceil(p x n), at least 1 (p read exactly as a decimal)."""
+    def rank(n):
+        if isinstance(n, int):
+            return max(1, math.ceil(Decimal(str(p)) * n))
         return F.greatest(F.lit(1), F.ceil(F.lit(p).cast("decimal(12,6)") * n))
     return rank

@@ -47,12 +47,11 @@ def customer_rfm_of(lines: DataFrame, as_of: datetime.date | None = None) -> Dat
         F.count_distinct(F.when(purchase, F.col("InvoiceNo"))).alias("frequency"),
         sum_or_zero(line_total()).alias("monetary"))
     if as_of is None:
-        ref = lines.agg(F.date_add(F.max(F.to_date(invoice_time())), 1).alias("as_of"))
-    else:
-        ref = lines.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of"))
-    return per_customer.crossJoin(ref).select(
+        as_of = lines.agg(F.date_add(F.max(F.to_date(invoice_time())), 1)).first()[0]
+    return per_customer.select(
         "CustomerID", "last_purchase",
-        F.datediff("as_of", F.to_date("last_purchase")).cast("int").alias("recency_days"),
+        F.datediff(F.lit(as_of).cast("date"), F.to_date("last_purchase")).cast("int")
+        .alias("recency_days"),
         F.col("frequency").cast("bigint"), "monetary")
 
 

@@ -64,11 +64,11 @@ def invoice_date_failures(spark: SparkSession, data_dir: str,
     target = quarantine or job_dir(spark, "invoice_date_failures",
                                    table_path(data_dir, "invoice_lines")) + "/quarantine"
     bad.write.mode("overwrite").parquet(target)
-    total = lines.agg(F.count(F.lit(1)).alias("all_lines"))
+    total = lines.count()
     per_value = (spark.read.parquet(target).groupBy("InvoiceDate")
                  .agg(F.count(F.lit(1)).alias("lines")))
-    return (per_value.crossJoin(total)
-            .select("InvoiceDate", "lines", (F.col("lines") / F.col("all_lines")).alias("share")))
+    return per_value.select("InvoiceDate", "lines",
+                            (F.col("lines") / F.lit(total).cast("double")).alias("share"))
 
 
 def invoice_lines_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +90,8 @@ def invoice_lines_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         ("negative_price", F.count_if(price < 0)),
     ]
     counts = lines.agg(*[expr.alias(name) for name, expr in checks])
-    distinct = drop_duplicate_rows(lines).agg(F.count(F.lit(1)).alias("distinct_lines"))
-    both = counts.crossJoin(distinct)
+    distinct = drop_duplicate_rows(lines).count()
+    both = counts.withColumn("distinct_lines", F.lit(distinct).cast("long"))
     rows = [F.struct(F.lit(name).alias("check"), F.col(name).cast("bigint").alias("lines"))
             for name, _ in checks]
     rows.insert(1, F.struct(F.lit("repeated_lines").alias("check"),

@@ -75,12 +75,11 @@ def product_pairs(spark: SparkSession, data_dir: str, min_invoices: int = 20) ->
     pairs as rows.
     """
     baskets = basket_lines(invoice_lines(spark, data_dir))
-    considered = baskets.select(F.countDistinct("InvoiceNo").alias("baskets"))
+    considered = baskets.select(F.countDistinct("InvoiceNo")).first()[0]
     pairs = pair_counts(baskets, "InvoiceNo", "StockCode", min_invoices)
-    return (pairs.crossJoin(considered)
-            .select(F.col("item_a").alias("code_a"), F.col("item_b").alias("code_b"),
-                    F.col("count").cast("bigint").alias("invoices"),
-                    (F.col("count") / F.col("baskets")).alias("support")))
+    return pairs.select(F.col("item_a").alias("code_a"), F.col("item_b").alias("code_b"),
+                        F.col("count").cast("bigint").alias("invoices"),
+                        (F.col("count") / F.lit(considered).cast("double")).alias("support"))
 
 
 def product_co_purchase_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,16 +114,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 _SHIPPED: set[str] = set()
 
 
+def _package_archive() -> bytes:
+    """This package's source files as zip bytes, built in memory."""
+    import io
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(package_dir)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    return buffer.getvalue()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
     Jobs that run Python inside tasks (``mapInPandas``, pandas UDFs) pickle
     functions of this package by reference, so workers must import it.  The
-    package is zipped once per application and added with ``addPyFile``,
-    which distributes it to every executor, including ones started later.
+    package is zipped in memory, written once into the shared work folder
+    (named by its content digest) and added with ``addPyFile``, which
+    distributes it to every executor, including ones started later.
     """
-    import zipfile
-
     try:
         sc = spark.sparkContext
     except Exception:
@@ -132,16 +146,19 @@ def ship_library(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    handle, archive = tempfile.mkstemp(prefix="shopkeep-", suffix=".zip")
-    os.close(handle)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    data = _package_archive()
+    digest = hashlib.sha1(data).hexdigest()[:16]
+    target = f"{work_root(spark)}/lib/shopkeep-{digest}.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 
