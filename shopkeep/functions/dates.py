@@ -64,8 +64,11 @@ def invoice_time(col: Column | str = "InvoiceDate") -> Column:
         num(F.substring_index(time_part, ":", 1)),
         num(F.substring_index(time_part, ":", -1)),
         F.lit(0))
-    return (F.when(c.rlike(ISO_TEXT), iso_ts)
-            .when(c.rlike(SHOP_TEXT), shop_ts)
+    # The shop layout is the common one, so it is tested first.  Every cast
+    # below runs only after its layout's pattern matched, so it never meets
+    # a non-digit field.
+    return (F.when(c.rlike(SHOP_TEXT), shop_ts)
+            .when(c.rlike(ISO_TEXT), iso_ts)
             .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
