@@ -64,12 +64,17 @@ def customer_rfm(spark: SparkSession, data_dir: str,
 # ---------------------------------------------------------------- cohorts
 
 def active_months(lines: DataFrame) -> DataFrame:
-    """Distinct (customer, month) pairs of purchase lines, with the cohort."""
-    active = (purchase_lines(lines)
-              .select("CustomerID", month_index(F.col("ts")).alias("m"))
-              .distinct())
-    first = active.groupBy("CustomerID").agg(F.min("m").alias("cohort_m"))
-    return active.join(first, "CustomerID")
+    """``CustomerID, m, cohort_m``: each month a customer bought in, with the
+    month of its first purchase.
+
+    One shuffle by customer: the distinct (customer, month) pairs are
+    reduced map-side, collected into each customer's month set (at most one
+    entry per calendar month, so even the busiest customer is small), and
+    the cohort is the smallest month of that set.
+    """
+    months = (purchase_lines(lines)
+              .groupBy("CustomerID").agg(F.collect_set(month_index(F.col("ts"))).alias("ms")))
+    return months.select("CustomerID", F.explode("ms").alias("m"), F.array_min("ms").alias("cohort_m"))
 
 
 def _month_label(m: F.Column) -> F.Column:
@@ -77,12 +82,17 @@ def _month_label(m: F.Column) -> F.Column:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each monthly customer cohort that buys in each later month."""
+    """Share of each monthly customer cohort that buys in each later month.
+
+    The cohort size is the month-0 count of the same small aggregate, read
+    with a window per cohort instead of a self-join.
+    """
     act = active_months(invoice_lines(spark, data_dir))
     counts = (act.groupBy("cohort_m", (F.col("m") - F.col("cohort_m")).alias("months_since"))
               .agg(F.count(F.lit(1)).alias("customers")))
-    sizes = counts.where(F.col("months_since") == 0).select("cohort_m", F.col("customers").alias("cohort_size"))
-    return (counts.join(sizes, "cohort_m")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_m"))
+    return (counts.withColumn("cohort_size", size)
             .select(_month_label(F.col("cohort_m")).alias("cohort"),
                     F.col("months_since").cast("int"), F.col("customers").cast("bigint"),
                     F.col("cohort_size").cast("bigint"),
