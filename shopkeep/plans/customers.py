@@ -268,15 +268,21 @@ def customer_latest_country(spark: SparkSession, data_dir: str,
     target = location or job_dir(spark, "customer_latest_country",
                                  table_path(data_dir, "invoice_lines")) + "/customers"
     lines = invoice_lines(spark, data_dir)
-    per_year = lines.withColumn("m", F.year(invoice_time()))
+    # One pass summarises every yearly batch; the merges read the summaries.
+    known = (lines.withColumn("ts", invoice_time())
+             .where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull()
+                    & F.col("ts").isNotNull()))
+    summaries = cut_lineage(
+        known.groupBy(F.year("ts").alias("y"), "CustomerID")
+        .agg(F.max(F.struct("ts", "InvoiceNo", "Country")).alias("b"))
+        .select("y", "CustomerID", F.col("b.Country").alias("Country"),
+                F.col("b.ts").alias("last_seen"), F.col("b.InvoiceNo").alias("last_invoice")))
     stored = None
-    months = [r["m"] for r in per_year.select("m").where(F.col("m").isNotNull())
-              .distinct().orderBy(F.col("m").desc()).collect()]
-    for m in months:
-        batch = latest_country_of(per_year.where(F.col("m") == F.lit(m)).drop("m"))
-        stored = cut_lineage(upsert_latest_country(stored, batch))
+    years = [r["y"] for r in summaries.select("y").distinct().orderBy(F.col("y").desc()).collect()]
+    for y in years:
+        stored = cut_lineage(upsert_latest_country(stored, summaries.where(F.col("y") == y).drop("y")))
     if stored is None:
-        stored = latest_country_of(lines)
+        stored = summaries.drop("y")
     stored.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select("CustomerID", "Country", "last_seen")
 

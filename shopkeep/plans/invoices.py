@@ -32,13 +32,16 @@ def priced_invoice_lines(spark: SparkSession, data_dir: str, location: str | Non
     """Store the typed lines partitioned by month of ``invoice_day``.
 
     Lines without a readable date land in the ``invoice_month=__HIVE_DEFAULT_PARTITION__``
-    folder, their own partition.  Returns the stored lines.
+    folder, their own partition.  The lines are range-partitioned by (month,
+    invoice) before the write: every task writes a contiguous slice, so a
+    month is spread over as many tasks as its size needs and each task
+    writes into one or two month folders.  Returns the stored lines.
     """
     target = location or job_dir(spark, "priced_invoice_lines",
                                  table_path(data_dir, "invoice_lines")) + "/lines"
     priced = priced_lines_of(invoice_lines(spark, data_dir))
     (priced.withColumn("invoice_month", month_text(F.col("invoice_day")))
-     .repartition("invoice_month")
+     .repartitionByRange("invoice_month", "InvoiceNo")
      .write.mode("overwrite").partitionBy("invoice_month").parquet(target))
     stored = spark.read.parquet(target)
     return stored.select(*INVOICE_COLUMNS, "TotalPrice", "invoice_ts", "invoice_day")
@@ -260,15 +263,21 @@ def upsert_invoice_totals(spark: SparkSession, data_dir: str, location: str | No
     lines = invoice_lines(spark, data_dir).withColumn(
         "batch", F.coalesce(F.date_format(F.date_trunc("quarter", invoice_time()), "yyyy-MM"),
                             F.lit("undated")))
+    # One pass over the lines summarises every batch; the merges then read
+    # the small per-batch summaries instead of rescanning the lines.
+    summaries = cut_lineage(
+        lines.where(F.col("InvoiceNo").isNotNull()).groupBy("batch", "InvoiceNo")
+        .agg(sum_or_zero(line_total()).alias("total"), F.count(F.lit(1)).alias("lines"),
+             F.min("CustomerID").alias("customer_id")))
     done = set()
     if path_exists(spark, ledger):
         done = {r["batch"] for r in spark.read.parquet(ledger).collect()}
-    keys = [r["batch"] for r in lines.select("batch").distinct().orderBy("batch").collect()]
+    keys = [r["batch"] for r in summaries.select("batch").distinct().orderBy("batch").collect()]
     stored = spark.read.parquet(table) if path_exists(spark, table) else None
     for key in keys:
         if key in done:
             continue
-        batch = invoice_summary_of(lines.where(F.col("batch") == key))
+        batch = summaries.where(F.col("batch") == key).drop("batch")
         stored = cut_lineage(merge_invoice_totals(stored, batch))
         stored.write.mode("overwrite").parquet(table)
         spark.createDataFrame([(key,)], "batch string").write.mode("append").parquet(ledger)
