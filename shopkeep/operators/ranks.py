@@ -27,8 +27,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 100_000
-BRACKET = 2e-4
+SKETCH_ACCURACY = 10_000
+BRACKET = 5e-4
 
 Target = tuple[str, float, Callable]
 

@@ -48,8 +48,12 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and value count of each numeric column, after dedupe."""
-    return profile.column_medians(distinct_exports(spark, data_dir))
+    """Exact median and value count of each numeric column, after dedupe.
+
+    The distinct rows are checkpointed once: the exact-rank search reads
+    them three times.
+    """
+    return profile.column_medians(cut_lineage(distinct_exports(spark, data_dir)))
 
 
 def approx_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
