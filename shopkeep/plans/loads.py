@@ -176,7 +176,9 @@ def load_metadata_documents(spark: SparkSession, data_dir: str, table: str = "me
     base = location or job_dir(spark, "load_metadata_documents", table_path(data_dir, "metadata_docs"))
     docs = inspected_metadata(spark, data_dir)
     valid = docs.where(F.col("m.valid"))
-    stored = valid.select("doc_id", F.parse_json(strip_whitespace(F.col("metadata"))).alias("metadata"))
+    # try_parse_json: a valid document whose number Spark cannot hold (such
+    # as 1e400) is stored as null rather than failing the load.
+    stored = valid.select("doc_id", F.try_parse_json(strip_whitespace(F.col("metadata"))).alias("metadata"))
     _create_table(spark, table, "doc_id BIGINT, metadata VARIANT", f"{base}/{table}")
     stored.write.insertInto(table, overwrite=True)
     (docs.where(~F.col("m.valid")).select("doc_id", "metadata")
