@@ -84,9 +84,10 @@ def constraint_violations(spark: SparkSession, data_dir: str,
 
 
 def _create_table(spark: SparkSession, name: str, columns: str, location: str) -> None:
+    """Create the declared table unless it exists; loads then overwrite its
+    rows with ``insertInto``, so an existing table is never dropped."""
     check_table_name(name)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
 
 
 def load_measure_table(spark: SparkSession, data_dir: str, table: str = "measures",
