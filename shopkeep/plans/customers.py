@@ -353,3 +353,31 @@ FROM (SELECT CustomerID, Country, InvoiceNo, {_TS} AS ts FROM invoice_lines
       WHERE CustomerID IS NOT NULL AND Country IS NOT NULL AND {_TS} IS NOT NULL)
 GROUP BY CustomerID
 """
+
+
+def purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between a customer's consecutive purchase days, to time reminders.
+
+    Purchase lines are reduced to distinct (customer, day) first, so the
+    per-customer window orders at most one row per calendar day.  One row
+    per customer with a purchase: ``purchase_days``, and the mean, shortest
+    and longest gap in days (null with a single purchase day).
+    """
+    days = (purchase_lines(invoice_lines(spark, data_dir))
+            .select("CustomerID", F.to_date("ts").alias("day")).distinct())
+    w = Window.partitionBy("CustomerID").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(w)))
+    return gaps.groupBy("CustomerID").agg(
+        F.count(F.lit(1)).alias("purchase_days"),
+        F.avg("gap").alias("mean_gap_days"),
+        F.min("gap").cast("int").alias("min_gap_days"),
+        F.max("gap").cast("int").alias("max_gap_days"))
+
+
+PURCHASE_INTERVALS_SQL = f"""
+WITH d AS (SELECT DISTINCT CustomerID, CAST({_TS} AS DATE) AS day FROM invoice_lines WHERE {_PURCHASE}),
+g AS (SELECT CustomerID, day - lag(day) OVER (PARTITION BY CustomerID ORDER BY day) AS gap FROM d)
+SELECT CustomerID, count(*) AS purchase_days, avg(gap) AS mean_gap_days,
+       CAST(min(gap) AS INTEGER) AS min_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM g GROUP BY CustomerID
+"""

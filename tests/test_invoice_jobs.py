@@ -22,6 +22,7 @@ CASES = [
     (customers.new_vs_returning_customers, customers.NEW_VS_RETURNING_CUSTOMERS_SQL),
     (customers.customer_country_history, customers.CUSTOMER_COUNTRY_HISTORY_SQL),
     (customers.customer_latest_country, customers.CUSTOMER_LATEST_COUNTRY_SQL),
+    (customers.purchase_intervals, customers.PURCHASE_INTERVALS_SQL),
     (products.product_returns, products.PRODUCT_RETURNS_SQL),
     (products.top_products_by_country, products.TOP_PRODUCTS_BY_COUNTRY_SQL),
     (products.product_price_profile, products.PRODUCT_PRICE_PROFILE_SQL),
