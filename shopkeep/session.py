@@ -2,9 +2,10 @@
 
 Jobs that write tables, checkpoints or streaming state put them under one
 shared root.  On a cluster that root is the folder named by
-``spark.checkpoint.dir`` (a shared filesystem such as HDFS or an object store);
-it is read from the session and only set here when the session has none,
-which is the case for local runs and tests.
+``spark.checkpoint.dir`` (a shared filesystem such as HDFS or an object store),
+read from the session.  When the session names none, as in local runs, the
+root falls back to a folder under the warehouse directory, and the
+SparkContext's checkpoint folder is set only if it has none.
 """
 
 from __future__ import annotations
