@@ -43,7 +43,7 @@ def priced_invoice_lines(spark: SparkSession, data_dir: str, location: str | Non
     (priced.withColumn("invoice_month", month_text(F.col("invoice_day")))
      .repartitionByRange("invoice_month", "InvoiceNo")
      .write.mode("overwrite").partitionBy("invoice_month").parquet(target))
-    stored = spark.read.parquet(target)
+    stored = spark.read.schema(priced.schema).parquet(target)
     return stored.select(*INVOICE_COLUMNS, "TotalPrice", "invoice_ts", "invoice_day")
 
 
@@ -281,7 +281,10 @@ def upsert_invoice_totals(spark: SparkSession, data_dir: str, location: str | No
         stored = cut_lineage(merge_invoice_totals(stored, batch))
         stored.write.mode("overwrite").parquet(table)
         spark.createDataFrame([(key,)], "batch string").write.mode("append").parquet(ledger)
-    return spark.read.parquet(table)
+    schema = "InvoiceNo string, total double, lines bigint, customer_id bigint"
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
 
 
 UPSERT_INVOICE_TOTALS_SQL = f"""

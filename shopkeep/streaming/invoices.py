@@ -67,8 +67,9 @@ def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored output with its known schema; empty when nothing arrived."""
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 

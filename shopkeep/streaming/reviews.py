@@ -42,4 +42,4 @@ def streaming_review_ingest(spark: SparkSession, data_dir: str, files_per_batch:
                .trigger(availableNow=True).start())
     if not path_exists(spark, f"{base}/rows"):
         return spark.createDataFrame([], ROW_SCHEMA)
-    return spark.read.parquet(f"{base}/rows").select(*REVIEW_COLUMNS)
+    return spark.read.schema(ROW_SCHEMA).parquet(f"{base}/rows").select(*REVIEW_COLUMNS)
