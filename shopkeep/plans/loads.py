@@ -229,3 +229,33 @@ def list_schema_tables(spark: SparkSession, data_dir: str, schema: str = RAW_SCH
     check_table_name(schema)
     return spark.sql(f"SHOW TABLES IN {schema}").select(
         F.col("namespace").alias("schema"), F.col("tableName").alias("table_name"))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+CONSTRAINT_VIOLATIONS_SQL = r"""
+WITH d AS (SELECT id, name, value, count(*) AS copies FROM measure_rows GROUP BY ALL),
+k AS (SELECT id, count(*) AS n FROM d GROUP BY id),
+c AS (
+  SELECT d.*, k.n,
+    coalesce(value <> '' AND NOT (regexp_full_match(value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND TRY_CAST(value AS DECIMAL(38,18)) IS NOT NULL), false) AS bad_value
+  FROM d JOIN k ON d.id IS NOT DISTINCT FROM k.id)
+SELECT id, name, value, rule, CAST(copies AS BIGINT) AS copies FROM (
+  SELECT *, 'null_id' AS rule FROM c WHERE id IS NULL
+  UNION ALL SELECT *, 'repeated_id' FROM c WHERE n >= 2
+  UNION ALL SELECT *, 'long_name' FROM c WHERE length(name) > 100
+  UNION ALL SELECT *, 'bad_value' FROM c WHERE bad_value)
+"""
+
+LOAD_MEASURE_TABLE_SQL = r"""
+WITH d AS (SELECT DISTINCT id, name, value FROM measure_rows),
+k AS (SELECT id, count(*) AS n FROM d GROUP BY id)
+SELECT d.id, d.name,
+       CASE WHEN d.value <> '' THEN TRY_CAST(d.value AS DECIMAL(38,18)) END AS value
+FROM d JOIN k ON d.id IS NOT DISTINCT FROM k.id
+WHERE d.id IS NOT NULL AND k.n < 2 AND coalesce(length(d.name) <= 100, true)
+  AND (d.value IS NULL OR d.value = ''
+       OR (regexp_full_match(d.value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           AND TRY_CAST(d.value AS DECIMAL(38,18)) IS NOT NULL))
+"""
