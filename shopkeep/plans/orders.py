@@ -179,3 +179,15 @@ g AS (
   FROM d GROUP BY order_id)
 SELECT order_id, CAST(versions AS BIGINT) AS versions, columns FROM g WHERE versions >= 2
 """
+
+CLEAN_ORDER_EXPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_exports),
+m AS (SELECT median(CAST(customer_id AS DOUBLE)) AS c, median(unit_count) AS u,
+             median(order_total) AS t, median(legacy_ref) AS l FROM d)
+SELECT order_id, coalesce(CAST(customer_id AS DOUBLE), m.c) AS customer_id,
+       coalesce(order_date, 'Unknown') AS order_date, coalesce(ship_city, 'Unknown') AS ship_city,
+       coalesce(ship_country, 'Unknown') AS ship_country, coalesce(unit_count, m.u) AS unit_count,
+       coalesce(order_total, m.t) AS order_total, coalesce(priority, 'Unknown') AS priority,
+       coalesce(coupon, 'Unknown') AS coupon, coalesce(legacy_ref, m.l) AS legacy_ref
+FROM d, m
+"""

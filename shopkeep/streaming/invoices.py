@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.functions.dates import invoice_time
+from shopkeep.functions.dates import invoice_time, invoice_time_duckdb
 from shopkeep.functions.money import line_total, sum_or_zero
 from shopkeep.session import job_dir, path_exists
 from shopkeep.sources.tables import INVOICE_COLUMNS, INVOICE_SCHEMA, table_path
@@ -188,3 +188,34 @@ def watermarked_hourly_sales(spark: SparkSession, data_dir: str, delay: str = "2
                .trigger(availableNow=True).start())
     return spark.read.schema("window_start timestamp_ntz, window_end timestamp_ntz, sales double, "
                              "lines bigint").parquet(f"{base}/hourly_sales")
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# What each stream holds once every arrived line has been processed.
+
+_TS = invoice_time_duckdb()
+_T = "(CAST(Quantity AS DOUBLE) * UnitPrice)"
+
+STREAMING_DAILY_SALES_SQL = f"""
+SELECT CAST({_TS} AS DATE) AS day, coalesce(sum({_T}), 0.0) AS sales, count(*) AS lines
+FROM invoice_lines WHERE {_TS} IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_HOURLY_COUNTRY_SALES_SQL = f"""
+SELECT date_trunc('hour', {_TS}) AS window_start, Country, coalesce(sum({_T}), 0.0) AS sales,
+       count(*) AS lines
+FROM invoice_lines WHERE {_TS} IS NOT NULL AND Country IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAMING_LINE_DEDUPE_SQL = "SELECT DISTINCT * FROM invoice_lines"
+
+STREAMING_BAD_LINE_QUARANTINE_SQL = f"""
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       'bad_date' AS reason FROM invoice_lines WHERE {_TS} IS NULL
+UNION ALL
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       'no_price' FROM invoice_lines WHERE UnitPrice IS NULL
+UNION ALL
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       'no_description' FROM invoice_lines WHERE Description IS NULL
+"""

@@ -18,6 +18,7 @@ CASES = [
     (orders.null_profile, orders.NULL_PROFILE_SQL),
     (orders.column_medians, orders.COLUMN_MEDIANS_SQL),
     (orders.conflicting_order_versions, orders.CONFLICTING_ORDER_VERSIONS_SQL),
+    (orders.clean_order_export, orders.CLEAN_ORDER_EXPORT_SQL),
 ]
 
 
