@@ -141,15 +141,19 @@ def hourly_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, distinct invoices and distinct customers per month and country.
 
-    Distinct counts are exact; Spark rewrites them into an expand and two
-    aggregation levels, so no group's values are gathered in one place.
+    Lines are first summed per (month, country, invoice, customer), which
+    collapses them to about one row per invoice with map-side combining and
+    spreads a busy country over many tasks; the exact distinct counts then
+    run on that much smaller table.
     """
     lines = invoice_lines(spark, data_dir).select(
         month_text(invoice_time()).alias("month"), "Country", "InvoiceNo", "CustomerID",
         line_total().alias("t"))
-    return (lines.where(F.col("month").isNotNull() & F.col("Country").isNotNull())
-            .groupBy("month", "Country")
-            .agg(sum_or_zero(F.col("t")).alias("sales"),
+    per_invoice = (lines.where(F.col("month").isNotNull() & F.col("Country").isNotNull())
+                   .groupBy("month", "Country", "InvoiceNo", "CustomerID")
+                   .agg(F.sum("t").alias("s")))
+    return (per_invoice.groupBy("month", "Country")
+            .agg(sum_or_zero(F.col("s")).alias("sales"),
                  F.count_distinct("InvoiceNo").alias("invoices"),
                  F.count_distinct("CustomerID").alias("customers")))
 
