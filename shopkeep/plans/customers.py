@@ -41,11 +41,16 @@ def customer_rfm_of(lines: DataFrame, as_of: datetime.date | None = None) -> Dat
     the delivery.  Spend covers all lines, cancellations included.
     """
     known = lines.where(F.col("CustomerID").isNotNull()).withColumn("ts", invoice_time())
+    # Per (customer, invoice) first: the distinct-invoice count becomes a
+    # plain count of purchase rows, and a busy customer's lines are spread
+    # over tasks by invoice before its single summary row is formed.
+    per_invoice = known.groupBy("CustomerID", "InvoiceNo").agg(
+        F.max("ts").alias("last_ts"), F.sum(line_total()).alias("spend"))
     purchase = ~is_cancellation()
-    per_customer = known.groupBy("CustomerID").agg(
-        F.max(F.when(purchase, F.col("ts"))).alias("last_purchase"),
-        F.count_distinct(F.when(purchase, F.col("InvoiceNo"))).alias("frequency"),
-        sum_or_zero(line_total()).alias("monetary"))
+    per_customer = per_invoice.groupBy("CustomerID").agg(
+        F.max(F.when(purchase, F.col("last_ts"))).alias("last_purchase"),
+        F.count_if(purchase).alias("frequency"),
+        sum_or_zero(F.col("spend")).alias("monetary"))
     if as_of is None:
         as_of = lines.agg(F.date_add(F.max(F.to_date(invoice_time())), 1)).first()[0]
     return per_customer.select(
