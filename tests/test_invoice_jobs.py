@@ -123,3 +123,20 @@ def test_country_history_merge_continues_open_row(spark):
     assert [tuple(r) for r in merged] == [tuple(r) for r in whole]
     assert [(r["run"], r["Country"], r["is_current"]) for r in merged] == \
         [(1, "UK", False), (2, "France", True)]
+
+
+def test_country_history_grows_incrementally(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+    from shopkeep.functions.dates import invoice_time
+    src = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"))
+    early_dir, all_dir = str(tmp_path / "early"), str(tmp_path / "all")
+    src.where(invoice_time() < F.lit("2025-10-01").cast("timestamp_ntz")) \
+        .write.parquet(os.path.join(early_dir, "invoice_lines.parquet"))
+    src.write.parquet(os.path.join(all_dir, "invoice_lines.parquet"))
+    store = str(tmp_path / "history")
+    customers.customer_country_history(spark, early_dir, location=store)
+    merged = customers.customer_country_history(spark, all_dir, location=store).collect()
+    rerun = customers.customer_country_history(spark, all_dir, location=store).collect()
+    whole = customers.country_runs(src).collect()
+    assert_same_rows(merged, [tuple(r) for r in whole])
+    assert_same_rows(rerun, [tuple(r) for r in whole])
