@@ -131,6 +131,7 @@ def _ranges(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _in_shard(window: int):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = pd.concat([batch for batch in batches] or [pd.DataFrame({"seed": [], "run": [], "segment": []})])
+        shard = shard.drop_duplicates(["seed", "run"])  # cut from each of several equal rows
         if len(shard):
             found = [(seed, run, *ends) for seed, run, starts in zip(shard["seed"], shard["run"], repeated_windows(list(shard["segment"]), window))
                      if len(starts) for ends in zip(*_ranges(starts))]
@@ -183,13 +184,13 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         "seed", "run", F.col("sample.first").alias("first"), F.col("sample.last").alias("last")).alias("run"))
         .groupBy(F.col("id").alias("of"), F.col("text_hash").alias("hash")).agg(F.collect_list("run").alias("runs")))
     texts = docs.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
-    segments = (texts.dropDuplicates(["of", "hash"]).select("data", F.inline("runs"))
+    segments = (texts.select("data", F.inline("runs"))
                 .select("seed", "run", F.expr(f"substring(data, cast(first + 1 as int), cast(last - first + {window} as int))").alias("segment")))
     crowded = same.where("mixed").groupBy("seed").count().where(F.col("count") > SHARD_RUNS).select("seed")
     segments, crowded = cut_lineage(segments), cut_lineage(crowded)
     in_shards = (segments.join(crowded, "seed", "left_anti").repartition("seed")
                  .mapInPandas(_in_shard(window), "seed long, run long, low long, high long"))
-    single = segments.join(crowded, "seed", "left_semi").mapInPandas(_windows_of(window), "seed long, run long, low long, digest binary")
+    single = segments.join(crowded, "seed", "left_semi").dropDuplicates(["seed", "run"]).mapInPandas(_windows_of(window), "seed long, run long, low long, digest binary")
     often = single.groupBy("digest").count().where("count > 1").select("digest")
     counted = single.join(often, "digest", "left_semi").select("seed", "run", "low", F.col("low").alias("high"))
 
