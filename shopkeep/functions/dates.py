@@ -35,8 +35,8 @@ def parse_local_time(col: Column | str, layouts=INVOICE_LAYOUTS) -> Column:
     return branches.otherwise(F.lit(None).cast("timestamp_ntz"))
 
 
-ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-SHOP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SHOP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def invoice_time(col: Column | str = "InvoiceDate") -> Column:
@@ -72,6 +72,11 @@ def invoice_time(col: Column | str = "InvoiceDate") -> Column:
             .otherwise(F.lit(None).cast("timestamp_ntz")))
 
 
+def hour_of(ts: Column) -> Column:
+    """The full hour of a zone-less time, whatever the session's zone."""
+    return F.concat(F.substring(ts.cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+
+
 def month_text(ts: Column) -> Column:
     """``yyyy-MM`` text of a timestamp or date."""
     return F.date_format(ts, "yyyy-MM")

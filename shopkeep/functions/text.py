@@ -57,9 +57,10 @@ def normalize_name_col(col: Column | str) -> Column:
 # Patterns for figures in report text: the label, any run of whitespace or
 # colons, an optional dollar sign, then a run of digits, commas and dots.
 # Matching ignores case and has no word boundaries.
-REVENUE_PATTERN = f"(?iu)revenue(?:{WHITESPACE_CLASS}|:)*\\$?([0-9,.]+)"
-PROFIT_PATTERN = f"(?iu)(net income|profit)(?:{WHITESPACE_CLASS}|:)*\\$?([0-9,.]+)"
-YEAR_PATTERN = f"(?iu)(fiscal year|year)(?:{WHITESPACE_CLASS}|:)*([0-9]{{4}})"
+LABEL_GAP = f"{WHITESPACE_CLASS[:-1]}:]*"
+REVENUE_PATTERN = f"(?iu)revenue{LABEL_GAP}\\$?([0-9,.]+)"
+PROFIT_PATTERN = f"(?iu)(net income|profit){LABEL_GAP}\\$?([0-9,.]+)"
+YEAR_PATTERN = f"(?iu)(fiscal year|year){LABEL_GAP}([0-9]{{4}})"
 
 
 def _first_group(text: Column, pattern: str, group: int) -> Column:

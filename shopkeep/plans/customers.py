@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.dates import invoice_time, invoice_time_duckdb
 from shopkeep.functions.money import is_cancellation, line_total, sum_or_zero
-from shopkeep.session import cut_lineage, job_dir, path_exists
-from shopkeep.sources.tables import invoice_lines, table_path
+from shopkeep.session import job_dir
+from shopkeep.sinks.current import keep_current
+from shopkeep.sources.tables import bind_invoice_columns, invoice_lines, table_path
 
 
 def purchase_lines(lines: DataFrame) -> DataFrame:
@@ -158,83 +159,20 @@ def country_runs(lines: DataFrame) -> DataFrame:
         F.lead("valid_from").over(per_customer).isNull().alias("is_current"))
 
 
-def merge_country_history(stored: DataFrame | None, runs: DataFrame) -> DataFrame:
-    """Slowly-changing history merge.
-
-    For each customer in ``runs``, the stored open row is closed at the first
-    new run when the country changes (or extended when it does not), and the
-    new runs are appended after it; customers not in ``runs`` keep their rows.
-    """
-    if stored is None:
-        return runs
-    last_open = stored.where(F.col("is_current"))
-    first_new = runs.where(F.col("run") == 1).select(
-        "CustomerID", F.col("Country").alias("new_country"), F.col("valid_from").alias("new_from"))
-    both = last_open.join(first_new, "CustomerID")
-    same = both.where(F.col("Country") == F.col("new_country"))
-    offset = stored.groupBy("CustomerID").agg(F.max("run").alias("base"))
-    closed = both.where(F.col("Country") != F.col("new_country")).select(
-        "CustomerID", "run", "Country", "valid_from",
-        F.col("new_from").alias("valid_to"), F.lit(False).alias("is_current"))
-    untouched = stored.join(first_new.select("CustomerID"), "CustomerID", "left_anti")
-    history_kept = stored.join(last_open.select("CustomerID", F.col("run").alias("open_run")),
-                               "CustomerID", "inner").where(F.col("run") != F.col("open_run")) \
-        .select(*stored.columns).join(first_new.select("CustomerID"), "CustomerID", "left_semi")
-    shifted = (runs.join(offset, "CustomerID", "left")
-               .join(same.select("CustomerID", F.lit(True).alias("continues")), "CustomerID", "left")
-               .withColumn("base", F.coalesce("base", F.lit(0)))
-               .withColumn("continues", F.coalesce("continues", F.lit(False))))
-    continued_first = (shifted.where(F.col("continues") & (F.col("run") == 1))
-                       .join(last_open.select("CustomerID", F.col("valid_from").alias("open_from")),
-                             "CustomerID")
-                       .select("CustomerID", (F.col("base")).cast("int").alias("run"), "Country",
-                               F.col("open_from").alias("valid_from"), "valid_to", "is_current"))
-    rest = (shifted.where(~(F.col("continues") & (F.col("run") == 1)))
-            .select("CustomerID",
-                    (F.col("run") + F.col("base") - F.when(F.col("continues"), 1).otherwise(0))
-                    .cast("int").alias("run"),
-                    "Country", "valid_from", "valid_to", "is_current"))
-    cols = ["CustomerID", "run", "Country", "valid_from", "valid_to", "is_current"]
-    return (untouched.select(*cols).unionByName(history_kept.select(*cols))
-            .unionByName(closed.select(*cols)).unionByName(continued_first.select(*cols))
-            .unionByName(rest.select(*cols)))
-
-
 def customer_country_history(spark: SparkSession, data_dir: str,
                              location: str | None = None) -> DataFrame:
     """History of each customer's country, one row per unbroken stay.
 
-    The job is incremental: lines later than the stored high-water mark form
-    the new batch, whose runs are merged into the stored history table (the
-    open row is closed or extended).  A rerun without newer lines changes
-    nothing.
+    The history is stored.  Customers with lines in a new file, however old
+    those lines are, get their whole history anew; the others keep theirs.
     """
-    target = location or job_dir(spark, "customer_country_history",
-                                 table_path(data_dir, "invoice_lines"))
-    history_path, mark_path = f"{target}/history", f"{target}/high_water_mark"
-    lines = invoice_lines(spark, data_dir)
-    stored = spark.read.parquet(history_path) if path_exists(spark, history_path) else None
-    if stored is not None and path_exists(spark, mark_path):
-        mark = spark.read.parquet(mark_path).first()["mark"]
-        if mark is not None:
-            lines = lines.where(invoice_time() > F.lit(mark))
-    runs = cut_lineage(country_runs(lines))
-    if runs.isEmpty() and stored is not None:
-        return stored
-    merged = cut_lineage(merge_country_history(stored, runs))
-    merged.write.mode("overwrite").parquet(history_path)
-    mark = lines.agg(F.max(invoice_time()).alias("mark"))
-    if stored is not None and path_exists(spark, mark_path):
-        mark = mark.unionByName(spark.read.parquet(mark_path)).agg(F.max("mark").alias("mark"))
-    cut_lineage(mark).write.mode("overwrite").parquet(mark_path)
-    return spark.read.parquet(history_path)
+    source = table_path(data_dir, "invoice_lines")
+    base = location or job_dir(spark, "customer_country_history", source)
+    return keep_current(spark, source, "CustomerID", lambda rows: country_runs(bind_invoice_columns(rows)), base)
 
 
 # ---------------------------------------------------------------- latest country
 
-LATEST_COLUMNS = ["CustomerID", "Country", "last_seen", "last_invoice"]
-
-
 def latest_country_of(lines: DataFrame) -> DataFrame:
     """Latest country and last-seen time per customer from one batch of lines.
 
@@ -249,47 +187,17 @@ def latest_country_of(lines: DataFrame) -> DataFrame:
                        F.col("b.ts").alias("last_seen"), F.col("b.InvoiceNo").alias("last_invoice"))
 
 
-def upsert_latest_country(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch summary into the stored table; the newer row always wins,
-    so batches may arrive in any order."""
-    if stored is None:
-        return batch.select(*LATEST_COLUMNS)
-    both = stored.select(*LATEST_COLUMNS).unionByName(batch.select(*LATEST_COLUMNS))
-    best = both.groupBy("CustomerID").agg(
-        F.max(F.struct("last_seen", "last_invoice", "Country")).alias("b"))
-    return best.select("CustomerID", F.col("b.Country").alias("Country"),
-                       F.col("b.last_seen").alias("last_seen"),
-                       F.col("b.last_invoice").alias("last_invoice"))
-
-
 def customer_latest_country(spark: SparkSession, data_dir: str,
                             location: str | None = None) -> DataFrame:
-    """Keep the customer table current: latest country and last-seen time.
+    """Keep a stored customer table current: latest country and last-seen time.
 
-    The delivery is merged year by year of invoice time, newest year first,
-    to show that an older batch never overwrites a newer row; the stored
-    table is rewritten after each merge.
+    Customers with lines in a new file are read again from all their lines,
+    so an older batch that arrives late never overwrites a newer country.
     """
-    target = location or job_dir(spark, "customer_latest_country",
-                                 table_path(data_dir, "invoice_lines")) + "/customers"
-    lines = invoice_lines(spark, data_dir)
-    # One pass summarises every yearly batch; the merges read the summaries.
-    known = (lines.withColumn("ts", invoice_time())
-             .where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull()
-                    & F.col("ts").isNotNull()))
-    summaries = cut_lineage(
-        known.groupBy(F.year("ts").alias("y"), "CustomerID")
-        .agg(F.max(F.struct("ts", "InvoiceNo", "Country")).alias("b"))
-        .select("y", "CustomerID", F.col("b.Country").alias("Country"),
-                F.col("b.ts").alias("last_seen"), F.col("b.InvoiceNo").alias("last_invoice")))
-    stored = None
-    years = [r["y"] for r in summaries.select("y").distinct().orderBy(F.col("y").desc()).collect()]
-    for y in years:
-        stored = cut_lineage(upsert_latest_country(stored, summaries.where(F.col("y") == y).drop("y")))
-    if stored is None:
-        stored = summaries.drop("y")
-    stored.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("CustomerID", "Country", "last_seen")
+    source = table_path(data_dir, "invoice_lines")
+    base = location or job_dir(spark, "customer_latest_country", source)
+    stored = keep_current(spark, source, "CustomerID", lambda rows: latest_country_of(bind_invoice_columns(rows)), base)
+    return stored.select("CustomerID", "Country", "last_seen")
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

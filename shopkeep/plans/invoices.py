@@ -15,8 +15,9 @@ from shopkeep.functions.money import is_cancellation, line_total, sum_or_zero
 from shopkeep.operators.profile import drop_duplicate_rows
 from shopkeep.operators.ranks import nearest_rank, values_at_ranks
 from shopkeep.plans.sales import invoice_totals_of
-from shopkeep.session import job_dir
-from shopkeep.sources.tables import INVOICE_COLUMNS, invoice_lines, table_path
+from shopkeep.session import cut_lineage, job_dir
+from shopkeep.sinks.current import keep_current
+from shopkeep.sources.tables import INVOICE_COLUMNS, bind_invoice_columns, invoice_lines, table_path
 
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -109,7 +110,8 @@ def invoice_total_quantiles(spark: SparkSession, data_dir: str,
     The totals are never gathered in one task: a quantile sketch brackets
     each rank, and only the rows inside the brackets are sorted.
     """
-    totals = invoice_totals_of(invoice_lines(spark, data_dir))
+    # Summed once: sums of fractions can differ in the last digit between passes.
+    totals = cut_lineage(invoice_totals_of(invoice_lines(spark, data_dir)))
     targets = [(str(p), p, nearest_rank(p)) for p in probs]
     picked = values_at_ranks(totals, "total", targets)
     return picked.select(F.col("target").cast("double").alias("p"), "value")
@@ -235,60 +237,21 @@ DEDUPE_INVOICE_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"
 # ---------------------------------------------------------------- merged totals
 
 def invoice_summary_of(lines: DataFrame) -> DataFrame:
-    """Per invoice of one batch: total, line count and smallest customer id."""
+    """Per invoice: total, line count and smallest customer id."""
     return (lines.where(F.col("InvoiceNo").isNotNull()).groupBy("InvoiceNo")
             .agg(sum_or_zero(line_total()).alias("total"), F.count(F.lit(1)).alias("lines"),
                  F.min("CustomerID").alias("customer_id")))
 
 
-def merge_invoice_totals(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch summary into the stored totals by ``InvoiceNo``.
+def upsert_invoice_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Keep a stored table of invoice totals current as files of lines arrive.
 
-    Totals and counts add and the customer is the smaller id, so merging
-    batches in any order equals summarising all lines at once.  Invoices
-    absent from the batch keep their rows; new invoices are inserted.
+    Invoices with lines in a new file are summed again over all their lines
+    and replace their rows; the others keep theirs.
     """
-    if stored is None:
-        return batch
-    both = stored.unionByName(batch)
-    return both.groupBy("InvoiceNo").agg(F.sum("total").alias("total"),
-                                         F.sum("lines").cast("bigint").alias("lines"),
-                                         F.min("customer_id").alias("customer_id"))
-
-
-def upsert_invoice_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Keep a stored table of invoice totals current, merging the lines
-    quarter by quarter of invoice time (undated lines as their own batch),
-    as periodic loads would arrive.  A ledger of merged batches makes a
-    rerun skip what is already merged."""
-    base = location or job_dir(spark, "upsert_invoice_totals", table_path(data_dir, "invoice_lines"))
-    table, ledger = f"{base}/invoice_totals", f"{base}/merged_batches"
-    from shopkeep.session import cut_lineage, path_exists
-    lines = invoice_lines(spark, data_dir).withColumn(
-        "batch", F.coalesce(F.date_format(F.date_trunc("quarter", invoice_time()), "yyyy-MM"),
-                            F.lit("undated")))
-    # One pass over the lines summarises every batch; the merges then read
-    # the small per-batch summaries instead of rescanning the lines.
-    summaries = cut_lineage(
-        lines.where(F.col("InvoiceNo").isNotNull()).groupBy("batch", "InvoiceNo")
-        .agg(sum_or_zero(line_total()).alias("total"), F.count(F.lit(1)).alias("lines"),
-             F.min("CustomerID").alias("customer_id")))
-    done = set()
-    if path_exists(spark, ledger):
-        done = {r["batch"] for r in spark.read.parquet(ledger).collect()}
-    keys = [r["batch"] for r in summaries.select("batch").distinct().orderBy("batch").collect()]
-    stored = spark.read.parquet(table) if path_exists(spark, table) else None
-    for key in keys:
-        if key in done:
-            continue
-        batch = summaries.where(F.col("batch") == key).drop("batch")
-        stored = cut_lineage(merge_invoice_totals(stored, batch))
-        stored.write.mode("overwrite").parquet(table)
-        spark.createDataFrame([(key,)], "batch string").write.mode("append").parquet(ledger)
-    schema = "InvoiceNo string, total double, lines bigint, customer_id bigint"
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(table)
+    source = table_path(data_dir, "invoice_lines")
+    base = location or job_dir(spark, "upsert_invoice_totals", source)
+    return keep_current(spark, source, "InvoiceNo", lambda rows: invoice_summary_of(bind_invoice_columns(rows)), base)
 
 
 UPSERT_INVOICE_TOTALS_SQL = f"""

@@ -29,7 +29,7 @@ NAME_LIMIT = 100
 VALUE_TYPE = "decimal(38,18)"
 # A plain decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent; no grouping commas or spaces.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def measure_rows(spark: SparkSession, data_dir: str) -> DataFrame:

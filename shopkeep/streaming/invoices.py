@@ -18,14 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.functions.dates import invoice_time, invoice_time_duckdb
+from shopkeep.functions.dates import hour_of, invoice_time, invoice_time_duckdb
 from shopkeep.functions.money import line_total, sum_or_zero
 from shopkeep.session import job_dir, path_exists
 from shopkeep.sources.tables import INVOICE_COLUMNS, INVOICE_SCHEMA, table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int = 1000) -> DataFrame:
     """A delivered table as a stream of arriving Parquet files.
 
     A table stored as a folder streams its files; a table stored as a
@@ -46,7 +46,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def invoice_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def invoice_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """Invoice lines as a stream of arriving files."""
     return table_stream(spark, data_dir, "invoice_lines", INVOICE_SCHEMA, files_per_batch)
 
@@ -100,7 +100,7 @@ def streaming_hourly_country_sales(spark: SparkSession, data_dir: str) -> DataFr
     lines stream in; late lines count in their own window."""
     base = job_dir(spark, "streaming_hourly_country_sales", table_path(data_dir, "invoice_lines"))
     lines = invoice_stream(spark, data_dir)
-    hourly = (lines.select(F.date_trunc("hour", invoice_time()).cast("timestamp_ntz").alias("window_start"),
+    hourly = (lines.select(hour_of(invoice_time()).alias("window_start"),
                            "Country", line_total().alias("t"))
               .where(F.col("window_start").isNotNull() & F.col("Country").isNotNull())
               .groupBy("window_start", "Country")

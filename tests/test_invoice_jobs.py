@@ -95,34 +95,22 @@ def test_approx_distinct_customers_close(spark, data_root):
         assert abs(got[k] - v) <= 0.05 * v + 0.5
 
 
-def test_latest_country_merge_order_free(spark, tmp_dir, data_root):
-    from shopkeep.sources.tables import invoice_lines
-    from pyspark.sql import functions as F
-    lines = invoice_lines(spark, os.path.join(data_root, "sf0.001"))
-    early = lines.where(F.col("InvoiceNo") < "2")
-    late = lines.where(~(F.col("InvoiceNo") < "2") | F.col("InvoiceNo").isNull())
-    a = customers.upsert_latest_country(
-        customers.upsert_latest_country(None, customers.latest_country_of(late)),
-        customers.latest_country_of(early))
-    b = customers.latest_country_of(lines)
-    assert_same_rows(a.collect(), [tuple(r) for r in b.collect()])
-
-
-def test_country_history_merge_continues_open_row(spark):
-    # Invented lines: one customer moves from UK to France across two batches.
-    from shopkeep.sources.tables import INVOICE_SCHEMA
-    rows1 = [("1", "A", "x", 1, "2025-01-01 10:00:00", 1.0, 7, "UK"),
-             ("2", "A", "x", 1, "2025-01-02 10:00:00", 1.0, 7, "UK")]
-    rows2 = [("3", "A", "x", 1, "2025-01-03 10:00:00", 1.0, 7, "UK"),
-             ("4", "A", "x", 1, "2025-01-04 10:00:00", 1.0, 7, "France")]
-    b1 = customers.country_runs(spark.createDataFrame(rows1, INVOICE_SCHEMA))
-    b2 = customers.country_runs(spark.createDataFrame(rows2, INVOICE_SCHEMA))
-    merged = customers.merge_country_history(b1, b2).orderBy("run").collect()
-    whole = customers.country_runs(spark.createDataFrame(rows1 + rows2, INVOICE_SCHEMA)) \
-        .orderBy("run").collect()
-    assert [tuple(r) for r in merged] == [tuple(r) for r in whole]
-    assert [(r["run"], r["Country"], r["is_current"]) for r in merged] == \
-        [(1, "UK", False), (2, "France", True)]
+@pytest.mark.parametrize("job, whole", [
+    (invoices.upsert_invoice_totals, invoices.invoice_summary_of),
+    (customers.customer_country_history, customers.country_runs),
+    (customers.customer_latest_country, lambda lines: customers.latest_country_of(lines).drop("last_invoice"))])
+def test_late_lines_reach_the_stored_table(spark, data_root, tmp_path, job, whole):
+    src = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"))
+    d, store = str(tmp_path), str(tmp_path / "store")
+    table = os.path.join(d, "invoice_lines.parquet")
+    late = "InvoiceDate LIKE '%0' OR CustomerID % 7 = 0"
+    src.where(f"NOT coalesce({late}, false)").write.parquet(table)
+    job(spark, d, location=store)
+    src.where(late).write.mode("append").parquet(table)
+    os.makedirs(os.path.join(store, "v2", "rows"))  # a run that stopped while writing
+    for _ in range(2):
+        assert_same_rows(job(spark, d, location=store).collect(), [tuple(r) for r in whole(src).collect()])
+    assert sorted(os.listdir(store)) == ["v1", "v2", "v3"]
 
 
 def test_country_history_grows_incrementally(spark, data_root, tmp_path):
