@@ -26,6 +26,8 @@ from shopkeep.session import cut_lineage, job_dir, ship_library
 SEGMENT_BYTES = 64 << 10
 CHUNK_BYTES = 16 << 10
 RECORDS_PER_FILE = 10_000
+#: Records that a task holds before it passes them on.
+HELD_BYTES = 8 << 20
 BROADCAST_ROWS = 100_000
 
 END = "\r\n\r\n"
@@ -110,9 +112,15 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, page_id: str
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.astype({"page_id": "object"}).itertuples(index=False):
-                page = None if pd.isna(row.page_id) else int(row.page_id)
-                yield pd.DataFrame({"record": list(page_records(page, row.url, row.payload, row.other))})
+            made, held = [], 0
+            for page, address, payload, other_holds in zip(batch["page_id"].astype("object"), batch["url"], batch["payload"], batch["other"]):
+                for record in page_records(None if pd.isna(page) else int(page), address, payload, other_holds):
+                    made.append(record)
+                    held += len(record)
+                    if held > HELD_BYTES:
+                        yield pd.DataFrame({"record": made})
+                        made, held = [], 0
+            yield pd.DataFrame({"record": made})
 
     (rows.mapInPandas(records, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
@@ -141,7 +149,7 @@ def _segments(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                              number(fields, "warc-segment-total-length"), fields.get("warc-type"), number(fields, "page-id"),
                              fields.get("warc-target-uri"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, block))
                 held += len(block)
-                if held > 8 << 20:
+                if held > HELD_BYTES:
                     yield pd.DataFrame(rows, columns=columns, dtype="object")
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns, dtype="object")
