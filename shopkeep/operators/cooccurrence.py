@@ -16,15 +16,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopkeep.operators.serials import assign_serials
 from shopkeep.session import ship_library
 
 TILE = 2048
+#: Tiles a task holds (16 MB each) before it emits them and starts afresh.
+TILES_HELD = 32
 PAIR_SCHEMA = "a INT, b INT, count BIGINT"
 
 
+def _cells(tiles: dict[tuple[int, int], np.ndarray]) -> Iterator[pd.DataFrame]:
+    for (ti, tj), m in tiles.items():
+        if ti == tj:
+            m = np.triu(m, k=1)
+        ia, ib = np.nonzero(m)
+        if ia.size:
+            yield pd.DataFrame({"a": (ia + ti * TILE).astype(np.int32),
+                                "b": (ib + tj * TILE).astype(np.int32),
+                                "count": m[ia, ib].astype(np.int64)})
+
+
 def _tile_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     tiles: dict[tuple[int, int], np.ndarray] = {}
     for pdf in batches:
@@ -40,16 +54,12 @@ def _tile_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     key = (int(ti), int(tj))
                     m = tiles.get(key)
                     if m is None:
+                        if len(tiles) == TILES_HELD:
+                            yield from _cells(tiles)
+                            tiles.clear()
                         m = tiles[key] = np.zeros((TILE, TILE), dtype=np.int32)
                     m[np.ix_(a, b)] += 1
-    for (ti, tj), m in tiles.items():
-        if ti == tj:
-            m = np.triu(m, k=1)
-        ia, ib = np.nonzero(m)
-        if ia.size:
-            yield pd.DataFrame({"a": (ia + ti * TILE).astype(np.int32),
-                                "b": (ib + tj * TILE).astype(np.int32),
-                                "count": m[ia, ib].astype(np.int64)})
+    yield from _cells(tiles)
 
 
 def pair_counts(baskets: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
@@ -60,8 +70,8 @@ def pair_counts(baskets: DataFrame, basket: str, item: str, min_count: int) -> D
     pairs_in = baskets.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
     frequent = (pairs_in.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_count))
-    numbered = frequent.select(
-        "item", (F.row_number().over(Window.orderBy("item")) - 1).cast("int").alias("idx"))
+    numbered = assign_serials(frequent.select("item").orderBy("item"), -1).select(
+        "item", F.col("serial_id").cast("int").alias("idx"))
     items = (pairs_in.join(numbered, "item")
              .groupBy("basket").agg(F.collect_list("idx").alias("items"))
              .where(F.size("items") >= 2))

@@ -94,7 +94,7 @@ def column_medians(df: DataFrame, columns: list[str] | None = None) -> DataFrame
         f.name for f in df.schema.fields if is_numeric(f.dataType)]
     spark = df.sparkSession
     names = spark.createDataFrame([(c,) for c in numeric], "column string")
-    found = exact_medians(numeric_long(df, numeric), "value", ["column"])
+    found = exact_medians(numeric_long(df, numeric), "value", ["column"], few_groups=True)
     return (names.join(found, on="column", how="left")
             .select("column", "median", F.coalesce("values", F.lit(0)).cast("bigint").alias("values")))
 

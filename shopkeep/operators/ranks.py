@@ -9,9 +9,10 @@ Here the value at an exact rank is found in three distributed passes:
 2. One aggregate counts the rows below each bracket and inside it, which
    proves the bracket holds the target rank.  A bracket that does not is
    widened to the whole group (never expected, but it keeps results exact).
-3. Only the rows inside a bracket (a small fraction of the data, set by
-   ``bracket``) are ranked with a window; the target is the row whose
-   rank plus the rows below equals the wanted rank.
+3. Only the values inside a bracket (a small fraction of the data, set by
+   ``bracket``) are ranked, each once with its number of rows, so that a value
+   half the rows share is one entry; the target is the value whose rows reach
+   the wanted rank.
 
 Targets are given as ``(label, p, rank)`` where ``rank`` maps the group's
 count ``n`` (a Column, or an int for an ungrouped column) to the wanted
@@ -35,9 +36,12 @@ Target = tuple[str, float, Callable]
 
 def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
                     group_cols: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY,
-                    bracket: float = BRACKET) -> DataFrame:
+                    bracket: float = BRACKET, few_groups: bool = False) -> DataFrame:
     """Exact value at each target rank, per group.
 
+    ``few_groups`` says that the number of groups is bounded, like the columns
+    of a table; their brackets then go to the rows, not the rows to them.
+
     Returns ``group_cols..., target, n, value``; groups without non-null
     values give no rows.  Null values are ignored.
     """
@@ -57,7 +61,10 @@ def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
         for i, (label, _, rank) in enumerate(targets)]
     tgt = stats.select(*groups, "n", F.inline(F.array(*per_target)))
 
-    checks = vals.join(tgt, on=groups, how="inner").groupBy(*groups, "target").agg(
+    def brackets(found: DataFrame) -> DataFrame:
+        return F.broadcast(found) if few_groups else found
+
+    checks = vals.join(brackets(tgt), on=groups, how="inner").groupBy(*groups, "target").agg(
         F.count_if(F.col("_v") < F.col("lo")).alias("below"),
         F.count_if((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))).alias("inside"))
     tgt = tgt.join(checks, on=groups + ["target"], how="left")
@@ -68,12 +75,13 @@ def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
         F.when(fits, F.col("hi")).alias("hi"),
         F.when(fits, F.col("below")).otherwise(F.lit(0)).alias("below"))
 
-    cand = vals.join(tgt, on=groups, how="inner")
+    cand = vals.join(brackets(tgt), on=groups, how="inner")
     cand = cand.where((F.col("lo").isNull() | (F.col("_v") >= F.col("lo")))
                       & (F.col("hi").isNull() | (F.col("_v") <= F.col("hi"))))
+    counted = cand.groupBy(*groups, "target", "n", "k", "below", "_v").agg(F.count(F.lit(1)).alias("_rows"))
     w = Window.partitionBy(*groups, "target").orderBy("_v")
-    picked = (cand.withColumn("_rank", F.row_number().over(w) + F.col("below"))
-              .where(F.col("_rank") == F.col("k")))
+    picked = (counted.withColumn("_last", F.sum("_rows").over(w) + F.col("below"))
+              .where((F.col("_last") >= F.col("k")) & (F.col("_last") - F.col("_rows") < F.col("k"))))
     return picked.select(*groups, "target", "n", F.col("_v").alias("value"))
 
 
@@ -106,12 +114,14 @@ def _values_at_ranks_whole(vals: DataFrame, targets: Sequence[Target], fractions
                & (F.lit(hi).isNull() | (F.col("_v") <= F.lit(hi))), F.lit(i))
         for i, (_, _, lo, hi, _) in enumerate(plan)])
     cand = vals.select("_v", F.explode(F.filter(member, lambda x: x.isNotNull())).alias("_t"))
+    counted = cand.groupBy("_t", "_v").agg(F.count(F.lit(1)).alias("_rows"))
     w = Window.partitionBy("_t").orderBy("_v")
     below = F.array(*[F.lit(item[4]).cast("long") for item in plan])
     ks = F.array(*[F.lit(item[1]).cast("long") for item in plan])
     labels = F.array(*[F.lit(item[0]) for item in plan])
-    picked = (cand.withColumn("_rank", F.row_number().over(w) + F.element_at(below, F.col("_t") + 1))
-              .where(F.col("_rank") == F.element_at(ks, F.col("_t") + 1)))
+    k = F.element_at(ks, F.col("_t") + 1)
+    picked = (counted.withColumn("_last", F.sum("_rows").over(w) + F.element_at(below, F.col("_t") + 1))
+              .where((F.col("_last") >= k) & (F.col("_last") - F.col("_rows") < k)))
     return picked.select(F.element_at(labels, F.col("_t") + 1).alias("target"),
                          F.lit(n).cast("long").alias("n"), F.col("_v").alias("value"))
 
@@ -133,11 +143,12 @@ def upper_middle(n):
 MEDIAN_TARGETS: list[Target] = [("lower", 0.5, lower_middle), ("upper", 0.5, upper_middle)]
 
 
-def exact_medians(values: DataFrame, value: str, group_cols: Sequence[str] = ()) -> DataFrame:
+def exact_medians(values: DataFrame, value: str, group_cols: Sequence[str] = (),
+                  few_groups: bool = False) -> DataFrame:
     """Exact median per group: the middle value, or the mean of the two middle
     values for an even count.  Returns ``group_cols..., median, values``."""
     groups = list(group_cols)
-    picked = values_at_ranks(values, value, MEDIAN_TARGETS, groups)
+    picked = values_at_ranks(values, value, MEDIAN_TARGETS, groups, few_groups=few_groups)
     return (picked.groupBy(*groups)
             .agg((F.sum("value") / F.lit(2.0)).alias("median"), F.max("n").alias("values")))
 

@@ -11,17 +11,19 @@
   and ``list_schema_tables`` lists the tables of the schema it loads into.
 
 Tables are Parquet tables registered in the session catalog; their files
-live under the job folder (``session.job_dir``) or a given location.
+live under the job folder (``session.job_dir``) or a given location.  A table that is not given a name is
+named after its location, so each delivery has tables of its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopkeep.functions.text import strip_whitespace
+from shopkeep.operators.serials import assign_serials
 from shopkeep.session import cut_lineage, job_dir, path_exists, ship_library, spread
-from shopkeep.sinks.tables import check_table_name
+from shopkeep.sinks.tables import check_table_name, name_at
 from shopkeep.sources.json_docs import inspect_metadata_documents
 from shopkeep.sources.tables import read_table, table_path
 
@@ -90,7 +92,7 @@ def _create_table(spark: SparkSession, name: str, columns: str, location: str) -
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
 
 
-def load_measure_table(spark: SparkSession, data_dir: str, table: str = "measures",
+def load_measure_table(spark: SparkSession, data_dir: str, table: str | None = None,
                        location: str | None = None) -> DataFrame:
     """Load accepted measure rows into the typed table; quarantine the rest.
 
@@ -98,6 +100,7 @@ def load_measure_table(spark: SparkSession, data_dir: str, table: str = "measure
     so Spark itself refuses an over-long name on insert.
     """
     base = location or job_dir(spark, "load_measure_table", table_path(data_dir, "measure_rows"))
+    table = table or name_at("measures", base)
     checked = cut_lineage(rule_checks(measure_rows(spark, data_dir)))
     rules = [r for r in RULES if r != "stored_id"]
     rejected = F.array(*[F.when(F.col(r), F.lit(r)) for r in rules])
@@ -116,27 +119,6 @@ def load_measure_table(spark: SparkSession, data_dir: str, table: str = "measure
 
 # ---------------------------------------------------------------- serial keys
 
-def assign_serials(rows: DataFrame, start: int | Column = 0) -> DataFrame:
-    """Give each row a distinct serial ``start+1 .. start+n``.
-
-    Avoids a global ``row_number`` (one task): the rows are checkpointed so
-    their partitioning is fixed, each partition's size is counted, a window
-    over that small per-partition table gives each partition its offset, and
-    each row adds its position inside its partition.
-    """
-    fixed = cut_lineage(rows)
-    pid = F.spark_partition_id()
-    local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    tagged = fixed.select("*", pid.alias("_pid"), local.alias("_local"))
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n"))
-                           .alias("_offset"))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn("serial_id", (start_col + F.col("_offset") + F.col("_local") + 1).cast("long"))
-            .drop("_pid", "_local", "_offset"))
-
-
 def assign_serial_ids(spark: SparkSession, data_dir: str, start: int | None = None,
                       location: str | None = None) -> DataFrame:
     """Append the raw rows to the stored table with fresh serial keys.
@@ -171,16 +153,22 @@ def inspected_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
                                    inspect_metadata_documents(F.col("metadata")).alias("m")))
 
 
-def load_metadata_documents(spark: SparkSession, data_dir: str, table: str = "metadata_documents",
+def load_metadata_documents(spark: SparkSession, data_dir: str, table: str | None = None,
                             location: str | None = None) -> DataFrame:
-    """Store valid documents whole in a VARIANT column; quarantine the rest."""
+    """Store valid documents whole in a VARIANT column; quarantine the rest.
+
+    The text as delivered is kept beside it, since a VARIANT holds numbers
+    only as precisely as Spark can.
+    """
     base = location or job_dir(spark, "load_metadata_documents", table_path(data_dir, "metadata_docs"))
+    table = table or name_at("metadata_documents", base)
     docs = inspected_metadata(spark, data_dir)
     valid = docs.where(F.col("m.valid"))
     # try_parse_json: a valid document whose number Spark cannot hold (such
     # as 1e400) is stored as null rather than failing the load.
-    stored = valid.select("doc_id", F.try_parse_json(strip_whitespace(F.col("metadata"))).alias("metadata"))
-    _create_table(spark, table, "doc_id BIGINT, metadata VARIANT", f"{base}/{table}")
+    stored = valid.select("doc_id", F.try_parse_json(strip_whitespace(F.col("metadata"))).alias("metadata"),
+                          F.col("metadata").alias("original"))
+    _create_table(spark, table, "doc_id BIGINT, metadata VARIANT, original STRING", f"{base}/{table}")
     stored.write.insertInto(table, overwrite=True)
     (docs.where(~F.col("m.valid")).select("doc_id", "metadata")
      .write.mode("overwrite").parquet(f"{base}/{table}_quarantine"))
@@ -224,9 +212,9 @@ def raw_load(spark: SparkSession, data_dir: str, schema: str = RAW_SCHEMA,
 
 
 def list_schema_tables(spark: SparkSession, data_dir: str, schema: str = RAW_SCHEMA) -> DataFrame:
-    """Tables present in one schema of the catalog, after loading the raw tables."""
-    raw_load(spark, data_dir, schema)
-    check_table_name(schema)
+    """Tables present in one schema of the catalog; none when there is no such schema."""
+    if not spark.catalog.databaseExists(check_table_name(schema)):
+        return spark.createDataFrame([], "schema string, table_name string")
     return spark.sql(f"SHOW TABLES IN {schema}").select(
         F.col("namespace").alias("schema"), F.col("tableName").alias("table_name"))
 

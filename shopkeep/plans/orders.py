@@ -18,6 +18,7 @@ from shopkeep.operators import profile
 from shopkeep.session import cut_lineage, job_dir
 from shopkeep.sinks.publish import publish
 from shopkeep.sinks.tables import append_text_table as append_text
+from shopkeep.sinks.tables import name_at
 from shopkeep.sources.tables import read_table, table_path
 
 log = logging.getLogger("shopkeep.orders")
@@ -93,8 +94,7 @@ def clean_order_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     raw = profile.normalize_columns(order_exports(spark, data_dir))
     distinct = cut_lineage(profile.drop_duplicate_rows(raw))
-    counts = profile.duplicate_counts(raw).first()
-    log.info("removed %d duplicate rows", counts["duplicates"])
+    log.info("removed %d duplicate rows", raw.count() - distinct.count())
     cleaned = profile.fill_gaps(distinct, string_fill=string_fill)
     out = out_dir or job_dir(spark, "clean_order_export", table_path(data_dir, "order_exports"))
     publish(cleaned, f"{out}/cleaned_order_exports.csv", "csv")
@@ -110,15 +110,16 @@ def cleaned_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_text_table(spark: SparkSession, data_dir: str, location: str | None = None,
-                      name: str | None = "order_exports_text") -> DataFrame:
+                      name: str | None = None) -> DataFrame:
     """Append the cleaned export to an all-text table; each run adds its rows.
 
-    Returns the rows this run appended.
+    Without a ``name`` the table is named after its location.  Returns the
+    rows this run appended.
     """
     target = location or job_dir(spark, "append_text_table",
                                  table_path(data_dir, "order_exports")) + "/order_exports_text"
     cleaned = cut_lineage(cleaned_export_frame(spark, data_dir))
-    return append_text(cleaned, target, name=name)
+    return append_text(cleaned, target, name=name or name_at("order_exports_text", target))
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

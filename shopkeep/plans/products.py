@@ -14,6 +14,7 @@ from shopkeep.functions.money import is_cancellation
 from shopkeep.operators.components import connected_components
 from shopkeep.operators.cooccurrence import pair_counts
 from shopkeep.plans.sales import top_k
+from shopkeep.session import cut_lineage
 from shopkeep.sources.tables import invoice_lines
 
 
@@ -74,7 +75,7 @@ def product_pairs(spark: SparkSession, data_dir: str, min_invoices: int = 20) ->
     (see ``operators.cooccurrence``), so no invoice ever expands into all its
     pairs as rows.
     """
-    baskets = basket_lines(invoice_lines(spark, data_dir))
+    baskets = cut_lineage(basket_lines(invoice_lines(spark, data_dir)))
     considered = baskets.select(F.countDistinct("InvoiceNo")).first()[0]
     pairs = pair_counts(baskets, "InvoiceNo", "StockCode", min_invoices)
     return pairs.select(F.col("item_a").alias("code_a"), F.col("item_b").alias("code_b"),

@@ -62,8 +62,11 @@ def work_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir``, else the folder ``_shopkeep`` under the
     session's warehouse directory, which is shared storage on a cluster.
     """
-    root = (spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
-            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shopkeep")
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_shopkeep"
+        if root.startswith("file:") and not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError(f"a cluster cannot share {root}; name a shared folder in {CHECKPOINT_CONF}")
     _ensure_rdd_checkpoint_dir(spark, root)
     return root.rstrip("/")
 
