@@ -11,15 +11,18 @@ partial aggregation before any window runs over a customer.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopkeep.functions.dates import invoice_time, invoice_time_duckdb
 from shopkeep.functions.money import is_cancellation, line_total, sum_or_zero
+from shopkeep.plans.reviews import review_rows
 from shopkeep.session import job_dir
 from shopkeep.sinks.current import keep_current
-from shopkeep.sources.tables import bind_invoice_columns, invoice_lines, table_path
+from shopkeep.sources.csv_text import parse_files, records_with
+from shopkeep.sources.tables import bind_invoice_columns, invoice_lines, read_table, table_path
 
 
 def purchase_lines(lines: DataFrame) -> DataFrame:
@@ -200,6 +203,33 @@ def customer_latest_country(spark: SparkSession, data_dir: str,
     return stored.select("CustomerID", "Country", "last_seen")
 
 
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What invoices, order exports, reviews and customer files know about each customer, one row each.
+
+    Every source is summed per customer before they meet, so no customer's
+    rows of one source are multiplied by those of another.  The email is the
+    last one given, by file name and row.
+    """
+    lines = invoice_lines(spark, data_dir).where(F.col("CustomerID").isNotNull())
+    per_invoice = lines.groupBy("CustomerID", "InvoiceNo").agg(sum_or_zero(line_total()).alias("sales"))
+    bought = per_invoice.groupBy(F.col("CustomerID").alias("customer_id")).agg(
+        F.count_if(~is_cancellation()).alias("invoices"), F.sum("sales").alias("sales"))
+    exports = read_table(spark, data_dir, "order_exports").select("customer_id", "order_id").distinct()
+    orders = exports.groupBy("customer_id").agg(F.count("order_id").alias("orders"))
+    written = review_rows(spark, data_dir).select(F.col("customer_id").cast("bigint"), "review_id").distinct()
+    reviews = written.groupBy("customer_id").agg(F.count("review_id").alias("reviews"))
+    listed = records_with(parse_files(read_table(spark, data_dir, "csv_files")), ["customer_id", "email"])
+    known = F.when(F.col("customer_id").rlike(r"^[0-9]+\z"), F.col("customer_id").try_cast("bigint"))
+    emails = listed.groupBy(known.alias("customer_id")).agg(
+        F.max_by("email", F.when(F.col("email").isNotNull(), F.struct("file_name", "row"))).alias("email"))
+    parts = [bought, orders, reviews, emails]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).where("customer_id IS NOT NULL")
+    return together.groupBy("customer_id").agg(
+        F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoices"), sum_or_zero(F.col("sales")).alias("sales"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.coalesce(F.sum("reviews"), F.lit(0)).alias("reviews"),
+        F.max("email").alias("email"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 _TS = invoice_time_duckdb()

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopkeep.functions.dates import invoice_time
 from shopkeep.functions.money import is_cancellation
 from shopkeep.operators.components import connected_components
 from shopkeep.operators.cooccurrence import pair_counts
+from shopkeep.plans.landing_csv import csv_files
 from shopkeep.plans.sales import top_k
 from shopkeep.session import cut_lineage
+from shopkeep.sources.csv_text import INTEGER_TEXT, parse_files, records_with
 from shopkeep.sources.tables import invoice_lines
 
 
@@ -110,6 +113,36 @@ def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return top_k(per, "quantity", "Description", k)
 
 
+STOCK_COLUMNS = ["sku", "warehouse", "on_hand", "last_counted"]
+
+
+def counted_stock(files: DataFrame) -> DataFrame:
+    """``sku, on_hand`` over all warehouses, by each warehouse's latest count in the landed stock files."""
+    counts = records_with(parse_files(files), STOCK_COLUMNS)
+    usable = counts.where(F.col("sku").isNotNull() & F.col("warehouse").isNotNull()
+                          & F.col("on_hand").rlike(INTEGER_TEXT) & F.col("on_hand").try_cast("bigint").isNotNull()
+                          & F.col("last_counted").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z")
+                          & F.try_to_timestamp("last_counted", F.lit("yyyy-MM-dd HH:mm")).isNotNull())
+    latest = usable.groupBy("sku", "warehouse").agg(
+        F.max_by(F.col("on_hand").cast("bigint"), F.struct("last_counted", "file_name", "row")).alias("on_hand"))
+    return latest.groupBy("sku").agg(F.sum("on_hand").alias("on_hand"))
+
+
+def stock_days_left(spark: SparkSession, data_dir: str, days: int = 90) -> DataFrame:
+    """How long each product's counted stock lasts at the pace of the last ``days`` days of sales.
+
+    ``days_left`` is null for products that did not sell on balance.
+    """
+    stock = counted_stock(csv_files(spark, data_dir))
+    lines = invoice_lines(spark, data_dir).select("StockCode", "Quantity", F.to_date(invoice_time()).alias("day"))
+    last = lines.agg(F.max("day")).first()[0]
+    recent = lines.where(F.datediff(F.lit(last).cast("date"), "day") < days)
+    sold = recent.groupBy(F.col("StockCode").alias("sku")).agg(F.sum("Quantity").alias("sold"))
+    joined = stock.join(sold, "sku", "left").withColumn("sold", F.coalesce("sold", F.lit(0)).cast("bigint"))
+    return joined.select("sku", "on_hand", "sold",
+                         F.when(F.col("sold") > 0, F.col("on_hand") / (F.col("sold") / days)).alias("days_left"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 PRODUCT_RETURNS_SQL = """
