@@ -2,9 +2,9 @@
 
 Each text is scanned as it is.  Then its encoded parts are unwrapped and
 scanned in turn, and theirs too, until nothing is left to unwrap.  A layer
-seen before is not opened again, so data that unpacks to itself ends.  What
-is found in a layer is reported at the place in the original text it came
-from.
+seen before at the same place is not opened again, so data that unpacks to
+itself ends.  What is found in a layer is reported at the place in the
+original text it came from.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import bz2
 import lzma
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,11 +125,20 @@ def _opened(token: str) -> tuple[str, bool] | None:
     return None if _CONTROLS.search(text) or not text else (text, whole)
 
 
+def _is_new(places: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Add a span to sorted ``places`` unless it overlaps one of them."""
+    after = bisect_left(places, (end,))
+    if after and places[after - 1][1] > start:
+        return False
+    places.insert(after, (start, end))
+    return True
+
+
 def find_secrets(text: str | None) -> dict:
     """All secrets of a text: those in plain sight, those in layers, and layers not read in full."""
     top = _Layer(text or "")
     plain = find_plain(top.text)
-    hidden, seen, unread, work = set(), {top.text}, 0, [top]
+    hidden, seen, unread, work = set(), {top.text: [(0, len(top.text))]}, 0, [top]
     while work:
         layer = work.pop()
         if layer is not top:
@@ -141,8 +150,7 @@ def find_secrets(text: str | None) -> dict:
                 inner.append(_Layer(opened[0], layer, [(0, len(opened[0]), *match.span())]))
                 unread += not opened[1]
         for found in inner:
-            if found and found.text not in seen:
-                seen.add(found.text)
+            if found and _is_new(seen.setdefault(found.text, []), *found.origin(0, len(found.text))):
                 work.append(found)
     entry = lambda span, is_plain: {"kind": KINDS[span[1]], "start": span[0], "end": span[2], "plain": is_plain}
     return {"found": [entry(span, span in set(plain)) for span in sorted(hidden.union(plain))], "unread_layers": unread}

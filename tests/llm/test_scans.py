@@ -58,6 +58,13 @@ def test_wrapped_secrets_are_found_at_their_place(name):
     assert 4 <= found[0]["start"] < found[0]["end"] <= len(text) - 4
 
 
+@pytest.mark.parametrize("name", WRAPPED)
+def test_a_wrapped_secret_that_stands_twice_is_found_twice(name):
+    text = f"{WRAPPED[name]} and {WRAPPED[name]}\n{WRAPPED[name]}"
+    found = find_secrets(text)["found"]
+    assert len(found) == 3 and all(a["end"] <= b["start"] for a, b in zip(found, found[1:]))
+
+
 def test_plain_secrets_and_near_misses(spark):
     rows = [(1, "api_key: ABCDEFGH, Token='1234567' secret=KK", "s"), (2, "AKIA" + "Z" * 12 + " AKIASHORT " + "0f" * 16 + "g", None),
             (3, None, None), (4, "", None), (5, "%zz \\u12 " + "A" * 5000 + "%25" * 300, None)]
