@@ -12,10 +12,14 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
+import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +37,21 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _URL = re.compile(r"(?:%[89A-Fa-f][0-9A-Fa-f])+|%[0-7][0-9A-Fa-f]")
 _UNICODE = re.compile(r"(?:\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})|\\u[0-9a-fA-F]{4}|\\x[0-9a-fA-F]{2}")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\t\x20]*[A-Za-z0-9+/_-]+)*={0,2}")
+_STANDARD = str.maketrans("-_", "+/")
 _CONTROLS = re.compile(r"[^\t\n\r\x20-\x7e\x80-\U0010ffff]")
 
 #: A packed layer is read up to this size; what is beyond is reported as unread.
 MAX_LAYER_BYTES = 64 << 20
+#: Bytes that are unpacked at a time.
+STEP = 1 << 20
+#: Lines of at least this width that are equally long are read as one base64 token; packed ones may be narrower.
+LINE_WIDTH = 60
+
+ZLIB = b"\x78"
+#: Decompressors by what their data begins with.  The strongest xz preset takes 65 MB.
+PACKERS = {b"\x1f\x8b\x08": lambda: zlib.decompressobj(31), ZLIB: zlib.decompressobj, b"BZh": bz2.BZ2Decompressor,
+           b"\xfd7zXZ\x00": lambda: lzma.LZMADecompressor(memlimit=256 << 20)}
 
 
 def find_plain(text: str) -> list[tuple[int, int, int]]:
@@ -93,36 +108,101 @@ def _replaced(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
     return _Layer("".join([*out, layer.text[last:]]), layer, parts) if parts else None
 
 
-def _unpack(data: bytes) -> tuple[bytes, bool] | None:
-    """The content of compressed ``data`` and whether all of it was read; None if it is not compressed."""
-    openers = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj),
-               (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ\x00", lambda: lzma.LZMADecompressor(memlimit=MAX_LAYER_BYTES)))
-    for magic, opener in openers:
-        if data.startswith(magic):
-            try:
-                packed = opener()
-                content = packed.decompress(data, MAX_LAYER_BYTES)
-                return content, packed.eof or len(content) < MAX_LAYER_BYTES
-            except (zlib.error, OSError, lzma.LZMAError, EOFError):
-                return None
-    return None
+def _steps(packed, data: bytes) -> Iterator[bytes]:
+    """What ``packed`` makes of ``data``, at most ``STEP`` bytes at a time."""
+    while True:
+        content = packed.decompress(data, STEP)
+        yield content
+        data = getattr(packed, "unconsumed_tail", b"")
+        if packed.eof or len(content) < STEP and not data:
+            return
 
 
-def _opened(token: str) -> tuple[str, bool] | None:
-    """The text inside a base64 token, unpacked as often as it was packed."""
-    body = token.rstrip("=").translate(str.maketrans("-_", "+/"))
+def _unpack(blocks: Iterator[bytes], magic: bytes, unread: list[str]) -> Iterator[bytes]:
+    """The content of all compressed streams that follow each other, and what stands behind them.
+
+    Adds to ``unread`` if a stream is broken or ends too early.
+    """
+    packed, data, any_content = PACKERS[magic](), b"", False
+    for block in chain(blocks, [None]):
+        data += block or b""
+        while data:
+            if packed is None:
+                data = data.lstrip(b"\0")
+                if len(data) < len(magic) and block is not None:
+                    break
+                if not data.startswith(magic):
+                    yield from chain([b"\n", data], blocks)
+                    return
+                packed = PACKERS[magic]()
+            try:
+                for content in _steps(packed, data):
+                    any_content = any_content or bool(content)
+                    yield content
+            except (zlib.error, OSError, lzma.LZMAError, EOFError):
+                if any_content or magic != ZLIB:  # two bytes alone do not tell that data is compressed
+                    unread.append("broken")
+                return
+            data, packed = (packed.unused_data, None) if packed.eof else (b"", packed)
+    if packed is not None and (any_content or magic != ZLIB):
+        unread.append("cut short")
+
+
+def _ahead(blocks: Iterator[bytes]) -> tuple[bytes, Iterator[bytes]]:
+    """The first ``STEP`` bytes or more, and the blocks behind them."""
+    head, size = [], 0
+    for block in blocks:
+        head.append(block)
+        size += len(block)
+        if size >= STEP:
+            return b"".join(head), blocks
+    return b"".join(head), iter(())
+
+
+def _contents(data: bytes, unread: list[str]) -> Iterator[bytes] | None:
+    """``data`` unpacked as often as it was packed; None if it is not compressed."""
+    head, rest, seen, is_packed = data, iter(()), set(), False
+    while magic := next((m for m in PACKERS if head.startswith(m)), None):
+        digest = hashlib.blake2b(head).digest()
+        if digest in seen:
+            break
+        seen.add(digest)
+        before = len(unread)
+        inner, behind = _ahead(_unpack(chain([head], rest), magic, unread))
+        if not inner and len(unread) == before and magic == ZLIB:
+            break
+        head, rest, is_packed = inner, behind, True
+    return chain([head], rest) if is_packed else None
+
+
+def _pieces(blocks: Iterator[bytes], unread: list[str]) -> Iterator[str]:
+    """The text of ``blocks``, up to ``MAX_LAYER_BYTES``."""
+    held, size = [], 0
+    for block in blocks:
+        held.append(block[:MAX_LAYER_BYTES - size])
+        size += len(block)
+        if size > MAX_LAYER_BYTES:
+            unread.append("large")
+            break
+    yield b"".join(held).decode("utf-8", "replace")
+
+
+def _opened(token: str, unread: list[str]) -> Iterator[str]:
+    """The text inside a base64 token, in pieces; nothing if it holds none."""
+    body = "".join(token.split()).rstrip("=").translate(_STANDARD)
     try:
-        data, whole, seen = base64.b64decode(body + "=" * (-len(body) % 4), validate=True), True, set()
+        data = base64.b64decode(body + "=" * (-len(body) % 4), validate=True)
     except (binascii.Error, ValueError):
-        return None
-    while data not in seen and (inner := _unpack(data)):
-        seen.add(data)
-        data, whole = inner[0], whole and inner[1]
+        return
+    if blocks := _contents(data, unread):
+        yield from _pieces(blocks, unread)
+        return
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
-        return None
-    return None if _CONTROLS.search(text) or not text else (text, whole)
+        return
+    if not _CONTROLS.search(text):
+        yield text
 
 
 def _is_new(places: list[tuple[int, int]], start: int, end: int) -> bool:
@@ -134,26 +214,69 @@ def _is_new(places: list[tuple[int, int]], start: int, end: int) -> bool:
     return True
 
 
+def _tokens(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Start and end of the base64 tokens of ``text``, and whether one is wrapped over several lines."""
+    for found in _BASE64_LINES.finditer(text):
+        lines = [(m.start() + found.start(), m.end() + found.start()) for m in re.finditer(r"[^\s]+", found[0])]
+        at = 0
+        while at < len(lines):
+            (start, end), next_at = lines[at], at + 1
+            first, width = text[start:end], end - start
+            if width % 4 == 0:
+                is_packed = base64.b64decode(first[:8].translate(_STANDARD)).startswith(tuple(PACKERS))
+                again = first[:4] if is_packed else first  # another token that begins, or is, like this one
+                while (is_packed or width >= LINE_WIDTH) and next_at < len(lines):
+                    low, high = lines[next_at]
+                    if high - low > width or (high - low) % 4 or text.startswith(again, low):
+                        break
+                    next_at += 1
+                    if high - low < width:
+                        break
+            if next_at > at + 1:
+                yield start, lines[next_at - 1][1], True
+            elif _BASE64.fullmatch(first):
+                yield start, end, False
+            at = next_at
+
+
+def _inner(layer: _Layer, unread: dict[str, list]) -> Iterator[_Layer]:
+    """The layers that ``layer`` holds."""
+    for start, end, is_wrapped in _tokens(layer.text):
+        token, broken, opened = layer.text[start:end], [], False
+        for text in _opened(token, broken):
+            opened = True
+            yield _Layer(text, layer, [(0, len(text), start, end)])
+        if broken:
+            _is_new(unread.setdefault(token.rstrip("="), []), *layer.origin(start, end))
+        if is_wrapped and not opened:
+            for line in _BASE64.finditer(layer.text, start, end):
+                for text in _opened(line[0], []):
+                    yield _Layer(text, layer, [(0, len(text), *line.span())])
+    for pattern, decode in ((_UNICODE, _decode_unicode), (_URL, _decode_url)):
+        if found := _replaced(layer, pattern, decode):
+            yield found
+
+
 def find_secrets(text: str | None) -> dict:
     """All secrets of a text: those in plain sight, those in layers, and layers not read in full."""
     top = _Layer(text or "")
     plain = find_plain(top.text)
-    hidden, seen, unread, work = set(), {top.text: [(0, len(top.text))]}, 0, [top]
+    hidden, seen, unread, work = set(), {}, {}, [iter([top])]
     while work:
-        layer = work.pop()
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        digest = hashlib.blake2b(layer.text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        if not layer.text or not _is_new(seen.setdefault(digest, []), *layer.origin(0, len(layer.text))):
+            continue
         if layer is not top:
             hidden.update((start, kind, end) for begin, kind, stop in find_plain(layer.text)
                           for start, end in [layer.origin(begin, stop)])
-        inner = [_replaced(layer, _URL, _decode_url), _replaced(layer, _UNICODE, _decode_unicode)]
-        for match in _BASE64.finditer(layer.text):
-            if opened := _opened(match[0]):
-                inner.append(_Layer(opened[0], layer, [(0, len(opened[0]), *match.span())]))
-                unread += not opened[1]
-        for found in inner:
-            if found and _is_new(seen.setdefault(found.text, []), *found.origin(0, len(found.text))):
-                work.append(found)
-    entry = lambda span, is_plain: {"kind": KINDS[span[1]], "start": span[0], "end": span[2], "plain": is_plain}
-    return {"found": [entry(span, span in set(plain)) for span in sorted(hidden.union(plain))], "unread_layers": unread}
+        work.append(_inner(layer, unread))
+    shown = set(plain)
+    entry = lambda span: {"kind": KINDS[span[1]], "start": span[0], "end": span[2], "plain": span in shown}
+    return {"found": [entry(span) for span in sorted(hidden.union(plain))], "unread_layers": sum(map(len, unread.values()))}
 
 
 def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -162,9 +285,9 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     ``secrets`` lists kind, start and end (exclusive, in characters of the
     original text) in order of start, and whether the secret stands there in
     plain sight.  One found inside an encoded part spans what it was decoded
-    from, for base64 the whole token.  ``unread_layers`` counts packed layers
-    larger than ``MAX_LAYER_BYTES``, whose rest was not scanned.  A null text
-    holds nothing.  Input columns with these two names are replaced.
+    from, for base64 the whole token with all its lines.  ``unread_layers``
+    counts packed layers that are broken, or larger than ``MAX_LAYER_BYTES``,
+    whose rest was not scanned.  A null text holds nothing.  Input columns with these two names are replaced.
     """
     ship_library(docs.sparkSession)
 

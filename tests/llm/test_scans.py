@@ -1,10 +1,13 @@
 """Benchmark leaks, secrets, classifiers and archives on small made-up rows."""
 
 import base64
+import bz2
 import gzip
 import io
+import lzma
 import os
 import random
+import tarfile
 import zlib
 from itertools import combinations
 from urllib.parse import quote
@@ -72,6 +75,38 @@ def test_plain_secrets_and_near_misses(spark):
     assert got == {1: [("assign", 0, 17, True)], 2: [("access", 0, 16, True), ("hex", 27, 59, True)], 3: [], 4: [], 5: []}
 
 
+def _archive(text: bytes) -> bytes:
+    """A tar file with made-up noise before and after ``text``."""
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w") as files:
+        for name, data in (("a", random.Random(1).randbytes(3000)), ("b", text), ("c", random.Random(2).randbytes(3000))):
+            entry = tarfile.TarInfo(name)
+            entry.size = len(data)
+            files.addfile(entry, io.BytesIO(data))
+    return packed.getvalue()
+
+
+@pytest.mark.parametrize("data", [
+    gzip.compress(_archive(PLAIN.encode())), zlib.compress(f"caf\xe9 {PLAIN}".encode("latin-1")),
+    gzip.compress(b"first ") + gzip.compress(PLAIN.encode()), bz2.compress(b"first ") + bz2.compress(PLAIN.encode()),
+    lzma.compress(PLAIN.encode(), preset=9), lzma.compress(gzip.compress(PLAIN.encode()))],
+    ids=["tar", "latin-1", "gzip members", "bzip2 streams", "xz preset 9", "packed twice"])
+@pytest.mark.parametrize("width", [64, 76, 10**6])
+def test_packed_layers_are_read_whole(data, width):
+    token = base64.b64encode(data).decode()
+    token = "\n".join(token[at:at + width] for at in range(0, len(token), width))
+    found = find_secrets(f"key: {token}\nend of it")
+    assert [(f["kind"], f["start"], f["end"]) for f in found["found"]] == [("assign", 5, 5 + len(token))]
+    assert found["unread_layers"] == 0
+
+
+def test_wrapped_text_and_broken_layers():
+    text = base64.encodebytes(b"x" * 45 + b" " + PLAIN.encode() + b" and more words").decode()
+    assert [(f["start"], f["end"]) for f in find_secrets(text)["found"]] == [(0, len(text) - 1)]
+    half = base64.b64encode(gzip.compress(_archive(PLAIN.encode()))[:2000]).decode()
+    assert find_secrets(half)["unread_layers"] == 1
+
+
 def test_oversized_layers_are_reported(monkeypatch):
     monkeypatch.setattr(secret_scan, "MAX_LAYER_BYTES", 1000)
     assert find_secrets(base64.b64encode(zlib.compress(b"long " * 1000)).decode())["unread_layers"] == 1
