@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
-import codecs
 import hashlib
 import lzma
 import re
@@ -39,9 +38,14 @@ _UNICODE = re.compile(r"(?:\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\t\x20]*[A-Za-z0-9+/_-]+)*={0,2}")
 _STANDARD = str.maketrans("-_", "+/")
+#: Ends of what no secret and no encoded part goes on behind: a character that neither has, or a short line.
+_BREAK = re.compile(r"""[^A-Za-z0-9+/_=.%\\"':\t\r\n\x20-]|(?<=\n)[^\n]{0,15}\n|[^A-Za-z0-9+/_=\t\r\n\x20-]\r?\n""")
+_NO_BASE64 = re.compile(r"[^A-Za-z0-9+/_\t\r\n\x20-]|(?<=\S)\x20")
 _CONTROLS = re.compile(r"[^\t\n\r\x20-\x7e\x80-\U0010ffff]")
 
-#: A packed layer is read up to this size; what is beyond is reported as unread.
+#: Packed layers of any size are read in pieces.  A stretch without any place to
+#: cut may get this long; then base64 is decoded in steps, and anything else is
+#: cut with an overlap and reported as unread.
 MAX_LAYER_BYTES = 64 << 20
 #: Bytes that are unpacked at a time.
 STEP = 1 << 20
@@ -159,9 +163,9 @@ def _ahead(blocks: Iterator[bytes]) -> tuple[bytes, Iterator[bytes]]:
     return b"".join(head), iter(())
 
 
-def _contents(data: bytes, unread: list[str]) -> Iterator[bytes] | None:
-    """``data`` unpacked as often as it was packed; None if it is not compressed."""
-    head, rest, seen, is_packed = data, iter(()), set(), False
+def _contents(data: bytes, unread: list[str], rest: Iterator[bytes] = iter(())) -> Iterator[bytes] | None:
+    """``data`` and the ``rest`` unpacked as often as it was packed; None if it is not compressed."""
+    head, seen, is_packed = data, set(), False
     while magic := next((m for m in PACKERS if head.startswith(m)), None):
         digest = hashlib.blake2b(head).digest()
         if digest in seen:
@@ -175,16 +179,88 @@ def _contents(data: bytes, unread: list[str]) -> Iterator[bytes] | None:
     return chain([head], rest) if is_packed else None
 
 
+def _last_break(text: str, start: int) -> int:
+    """The end of the last break in ``text`` behind ``start``, or 0."""
+    for low in (max(start, len(text) - 4096), start):
+        last = 0
+        for found in _BREAK.finditer(text, low):
+            last = found.end()
+        if last:
+            return last
+    return 0
+
+
+def _token_start(text: str) -> int:
+    """Where the base64 token begins that reaches to the end of ``text``."""
+    start = 0
+    for found in _NO_BASE64.finditer(text):
+        start = found.end()
+    while 0 <= (line := text.find("\n", start)) and line - start < (text.find("\n", line + 1) % (len(text) + 1)) - line - 1:
+        start = line + 1  # a token's first line is no shorter than its second
+    return start
+
+
+def _unwrapped(texts: Iterator[str], behind: list[str]) -> Iterator[bytes]:
+    """What a base64 token decodes to that begins ``texts``.
+
+    Leaves in ``behind`` the secrets that the token itself shows, and the text that follows it.
+    """
+    digits, last, shown = "", "", {}
+    for text in texts:
+        end = _NO_BASE64.search(text)
+        part = text[:end.start()] if end else text
+        last += part
+        shown.update((kind, last[start:min(stop, start + 99)]) for start, kind, stop in find_plain(last))
+        last = last[-99:]
+        digits += "".join(part.split()).translate(_STANDARD)
+        if end:
+            last += text[end.start():]
+            break
+        whole = len(digits) // 4 * 4
+        yield base64.b64decode(digits[:whole])
+        digits = digits[whole:]
+    behind += [*(f"{secret}\n" for secret in shown.values()), last]
+    if len(digits) % 4 != 1:
+        yield base64.b64decode(digits + "=" * (-len(digits) % 4))
+
+
 def _pieces(blocks: Iterator[bytes], unread: list[str]) -> Iterator[str]:
-    """The text of ``blocks``, up to ``MAX_LAYER_BYTES``."""
-    held, size = [], 0
+    """The text of ``blocks`` in pieces that cut through no secret and no encoded part.
+
+    Secrets are ASCII, so bytes of any encoding that contains it are read as Latin-1.
+    """
+    decode, held, tried = (lambda data: data.decode("latin-1")), "", 0
     for block in blocks:
-        held.append(block[:MAX_LAYER_BYTES - size])
-        size += len(block)
-        if size > MAX_LAYER_BYTES:
-            unread.append("large")
-            break
-    yield b"".join(held).decode("utf-8", "replace")
+        held += decode(block)
+        if len(held) - tried < min(STEP, MAX_LAYER_BYTES):
+            continue
+        if cut := _last_break(held, max(0, tried - 20)):
+            yield held[:cut]
+            held = held[cut:]
+        elif len(held) > MAX_LAYER_BYTES and (start := _token_start(held)) < len(held) // 2:
+            yield held[:start + 15]  # enough of the token to be a value, too little to be opened
+            behind = []
+            token = (held[at:at + STEP] for at in range(start, len(held), STEP))
+            yield from _large_token(chain(token, map(decode, blocks)), behind, unread)
+            held = "".join(behind)
+        elif len(held) > MAX_LAYER_BYTES:
+            unread.append("without a break")
+            yield held
+            held = held[-STEP:]
+        tried = len(held)
+    yield held
+
+
+def _large_token(texts: Iterator[str], behind: list[str], unread: list[str]) -> Iterator[str]:
+    """The text inside a base64 token that is too large to be held."""
+    data = _unwrapped(texts, behind)
+    head, rest = _ahead(data)
+    if blocks := _contents(head, unread, rest):
+        yield from _pieces(blocks, unread)
+    else:
+        yield from (text for text in _pieces(chain([head], rest), unread) if not _CONTROLS.search(text))
+    for _ in data:  # what follows the token is known at its end
+        pass
 
 
 def _opened(token: str, unread: list[str]) -> Iterator[str]:
@@ -286,8 +362,9 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     original text) in order of start, and whether the secret stands there in
     plain sight.  One found inside an encoded part spans what it was decoded
     from, for base64 the whole token with all its lines.  ``unread_layers``
-    counts packed layers that are broken, or larger than ``MAX_LAYER_BYTES``,
-    whose rest was not scanned.  A null text holds nothing.  Input columns with these two names are replaced.
+    counts packed layers that are broken, or in which a part longer than
+    ``MAX_LAYER_BYTES`` had to be cut where a secret may be.  A null text holds
+    nothing.  Input columns with these two names are replaced.
     """
     ship_library(docs.sparkSession)
 

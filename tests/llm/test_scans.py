@@ -107,6 +107,37 @@ def test_wrapped_text_and_broken_layers():
     assert find_secrets(half)["unread_layers"] == 1
 
 
+def test_large_layers_are_read_to_their_end():
+    line = "many words, é and more\n".encode()
+    inner = base64.encodebytes(gzip.compress(_archive(PLAIN.encode())))
+    for text in (PLAIN.encode(), inner):
+        found = find_secrets(base64.b64encode(gzip.compress(line * ((70 << 20) // len(line)) + text + b"\n" + line, 1)).decode())
+        assert [f["kind"] for f in found["found"]] == ["assign"] and found["unread_layers"] == 0
+
+
+@pytest.mark.parametrize("step", [50, 333, 1000])
+def test_pieces_cut_no_secret(monkeypatch, step):
+    monkeypatch.setattr(secret_scan, "STEP", step)
+    inner = base64.encodebytes(gzip.compress(_archive(PLAIN.encode())))
+    for shift in range(0, 60, 7):
+        for text in (PLAIN.encode(), quote(PLAIN).encode(), inner):
+            found = find_secrets(base64.b64encode(gzip.compress(b"some words, " * 30 + b"x" * shift + b"\n" + text + b"\nwords, " * 30)).decode())
+            assert [f["kind"] for f in found["found"]] == ["assign"] and found["unread_layers"] == 0
+
+
+@pytest.mark.parametrize("width", [76, 10**6])
+@pytest.mark.parametrize("data, kinds", [
+    (gzip.compress(_archive(PLAIN.encode())), ["assign"]), (b"\0" * 9000, []), (b"plain words, " * 500 + PLAIN.encode(), ["assign"])])
+def test_large_tokens_inside_a_layer_are_read_in_steps(monkeypatch, width, data, kinds):
+    monkeypatch.setattr(secret_scan, "MAX_LAYER_BYTES", 1000)
+    monkeypatch.setattr(secret_scan, "STEP", 300)
+    token = base64.b64encode(data).decode()
+    token = "\n".join(token[at:at + width] for at in range(0, len(token), width))
+    for behind, more in (("", []), ("\nAKIA" + "Z" * 16, ["access"])):
+        found = find_secrets(base64.b64encode(gzip.compress(f"a header, then\n{token}{behind}\nend, of it".encode())).decode())
+        assert [f["kind"] for f in found["found"]] == sorted(kinds + more, key=secret_scan.KINDS.index) and found["unread_layers"] == 0
+
+
 def test_oversized_layers_are_reported(monkeypatch):
     monkeypatch.setattr(secret_scan, "MAX_LAYER_BYTES", 1000)
     assert find_secrets(base64.b64encode(zlib.compress(b"long " * 1000)).decode())["unread_layers"] == 1
