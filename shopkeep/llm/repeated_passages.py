@@ -32,6 +32,8 @@ BLOCK = 1 << 20
 #: Different runs around one seed that a shard compares at most; the windows
 #: of more frequent seeds are counted one by one, spread over all tasks.
 SHARD_RUNS = 20_000
+#: Bytes of runs that are sorted together; a shard holds whole seeds.
+SHARD_BYTES = 8 << 20
 
 
 def _seed_hashes(data: np.ndarray) -> np.ndarray:
@@ -128,14 +130,28 @@ def _ranges(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)]
 
 
-def _in_shard(window: int):
+def _in_shards(window: int, most_bytes: int):
+    """Compare runs that arrive in order of their seeds, in shards of whole seeds."""
+    def repeats(shard: pd.DataFrame) -> pd.DataFrame:
+        found = [(seed, run, *ends) for seed, run, starts in zip(shard["seed"], shard["run"], repeated_windows(list(shard["segment"]), window))
+                 if len(starts) for ends in zip(*_ranges(starts))]
+        return pd.DataFrame(found, columns=["seed", "run", "low", "high"], dtype="int64")
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = pd.concat([batch for batch in batches] or [pd.DataFrame({"seed": [], "run": [], "segment": []})])
-        shard = shard.drop_duplicates(["seed", "run"])  # cut from each of several equal rows
-        if len(shard):
-            found = [(seed, run, *ends) for seed, run, starts in zip(shard["seed"], shard["run"], repeated_windows(list(shard["segment"]), window))
-                     if len(starts) for ends in zip(*_ranges(starts))]
-            yield pd.DataFrame(found, columns=["seed", "run", "low", "high"], dtype="int64")
+        held = None
+        for batch in batches:
+            held = (batch if held is None else pd.concat([held, batch])).drop_duplicates(["seed", "run"])  # cut from each of several equal rows
+            ends = held["segment"].map(len).cumsum().to_numpy()
+            while len(held) and ends[-1] > most_bytes:
+                seeds = held["seed"].to_numpy()
+                starts = np.flatnonzero(seeds[1:] != seeds[:-1]) + 1  # of all seeds but the first; the last may go on
+                if not len(starts):
+                    break
+                cut = starts[max(0, np.searchsorted(ends[starts - 1], most_bytes, "right") - 1)]
+                yield repeats(held[:cut])
+                held, ends = held[cut:], ends[cut:] - ends[cut - 1]
+        if held is not None and len(held):
+            yield repeats(held)
 
     return compare
 
@@ -188,8 +204,8 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 .select("seed", "run", F.expr(f"substring(data, cast(first + 1 as int), cast(last - first + {window} as int))").alias("segment")))
     crowded = same.where("mixed").groupBy("seed").count().where(F.col("count") > SHARD_RUNS).select("seed")
     segments, crowded = cut_lineage(segments), cut_lineage(crowded)
-    in_shards = (segments.join(crowded, "seed", "left_anti").repartition("seed")
-                 .mapInPandas(_in_shard(window), "seed long, run long, low long, high long"))
+    in_shards = (segments.join(crowded, "seed", "left_anti").repartition("seed").sortWithinPartitions("seed")
+                 .mapInPandas(_in_shards(window, SHARD_BYTES), "seed long, run long, low long, high long"))
     single = segments.join(crowded, "seed", "left_semi").dropDuplicates(["seed", "run"]).mapInPandas(_windows_of(window), "seed long, run long, low long, digest binary")
     often = single.groupBy("digest").count().where("count > 1").select("digest")
     counted = single.join(often, "digest", "left_semi").select("seed", "run", "low", F.col("low").alias("high"))

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -51,9 +52,10 @@ def _cut(rows, window):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("shard_runs", [20_000, 1])
-def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_runs):
+@pytest.mark.parametrize("shard_runs, shard_bytes", [(20_000, 8 << 20), (20_000, 1), (1, 8 << 20)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_runs, shard_bytes):
     monkeypatch.setattr(repeated_passages, "SHARD_RUNS", shard_runs)
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", shard_bytes)
     rng = random.Random(4)
     words = lambda n: " ".join("".join(rng.choices("abcdefghé", k=rng.randrange(2, 9))) for _ in range(n))
     passage, other = words(60), words(40)
@@ -64,6 +66,20 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, shard_runs):
     assert sorted((tuple(r)[:4] + (bytes(r.kept),) for r in got.collect()), key=str) == _cut(rows, 200)
 
 
+def test_shards_hold_whole_seeds_and_stay_small(monkeypatch):
+    rng, sizes, sort = random.Random(7), [], repeated_passages.repeated_windows
+    monkeypatch.setattr(repeated_passages, "repeated_windows", lambda runs, window: sizes.append(sum(map(len, runs))) or sort(runs, window))
+    rows = []
+    for seed in range(60):
+        shared = rng.randbytes(30)
+        rows += [(seed, run, bytes([run]) * 5 + shared + bytes([run]) * 5) for run in range(rng.randrange(2, 9))]
+    rows = pd.DataFrame(rows, columns=["seed", "run", "segment"])
+    batches = [rows[at:at + 7] for at in range(0, len(rows), 7)]
+    found = pd.concat(repeated_passages._in_shards(20, 1000)(iter(batches)))
+    assert max(sizes) <= 1000 and sum(sizes) == rows["segment"].map(len).sum()
+    assert [tuple(row) for row in found.to_numpy()] == [(seed, run, 5, 15) for seed, run in zip(rows["seed"], rows["run"])]
+
+
 def _fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
