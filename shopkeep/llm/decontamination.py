@@ -9,6 +9,8 @@ words compared one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -47,8 +49,16 @@ def _masked(tokens: np.ndarray, mask: tuple[int, ...], at: np.ndarray) -> np.nda
     return found
 
 
+@cache
+def _own_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks over a whole item of up to 10 words, for the changed words between which ``MASKS`` do not fit."""
+    changes = max(n for n in range(length) if (length - n) / length >= SIMILARITY)
+    return [tuple(i for i in range(length) if i not in changed) for changed in combinations(range(length), changes)
+            if not any(all(start + offset not in changed for offset in mask) for mask in MASKS for start in range(length - mask[-1]))]
+
+
 def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """A small hash of each two neighbouring tokens, with which every mask begins."""
+    """A small hash of each two neighbouring tokens, of which every mask has some."""
     return (tokens[:-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:]) >> np.uint64(64 - _FILTER_BITS)
 
 
@@ -58,11 +68,10 @@ class Passages:
     def __init__(self, items: list[tuple[int | None, str | None]]):
         self.ids = [item for item, _ in items]
         self.tokens = [tokens_of(text) for _, text in items]
-        # An item shorter than the masks is compared as a whole.
-        short = {len(t) for t in self.tokens if 1 < len(t) <= max(mask[-1] for mask in MASKS)}
-        self.masks = [*MASKS, *(tuple(range(n)) for n in sorted(short))]
-        found = [(_masked(t, mask, np.arange(max(0, len(t) - mask[-1]))), item) for mask in self.masks for item, t in enumerate(self.tokens)
-                 if mask in MASKS or len(t) == len(mask)]
+        own = {(mask, n) for n in {len(t) for t in self.tokens} if 1 < n <= WINDOW // 2 for mask in _own_masks(n)}
+        self.masks = [*MASKS, *sorted({mask for mask, _ in own} - set(MASKS))]
+        found = [(_masked(t, mask, np.arange(max(0, len(t) - mask[-1]) if mask in MASKS else 1)), item)
+                 for mask in self.masks for item, t in enumerate(self.tokens) if mask in MASKS or (mask, len(t)) in own]
         hashes = np.concatenate([h for h, _ in found] or [np.empty(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -77,7 +86,8 @@ class Passages:
         tokens = tokens_of(text)
         laid, likely = set(), np.flatnonzero(self.maybe[_pairs(tokens)])
         for mask in self.masks:
-            at = likely[likely < len(tokens) - mask[-1]]
+            at = likely - next(offset for offset in mask if offset + 1 in mask)
+            at = at[(at >= 0) & (at < len(tokens) - mask[-1])]
             hashes = _masked(tokens, mask, at)
             first, last = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
             for i in np.flatnonzero(last > first):

@@ -15,7 +15,7 @@ from urllib.parse import quote
 import pytest
 
 from shopkeep.llm import decontamination, secret_scan, warc
-from shopkeep.llm.decontamination import MASKS, find_leaks
+from shopkeep.llm.decontamination import MASKS, Passages, find_leaks
 from shopkeep.llm.labelled import held_out
 from shopkeep.llm.quality_model import score_quality, train_quality
 from shopkeep.llm.secret_scan import find_secrets, scan_secrets
@@ -28,6 +28,17 @@ def test_masks_fit_between_a_fifth_of_changed_words():
             assert any(all(start + offset not in changed for offset in mask) for mask in MASKS for start in range(length - mask[-1]))
 
 
+@pytest.mark.parametrize("length", range(2, 15))
+def test_short_items_are_found_with_a_fifth_of_their_words_changed(length):
+    item = [f"word{i}" for i in range(length)]
+    passages = Passages([(7, " ".join(item)), (8, "another one of five words")])
+    for n in range(length // 5 + 2):
+        for changed in combinations(range(length), n):
+            text = " ".join("other" if i in changed else word for i, word in enumerate(item))
+            for around in (text, f"before {text} after"):
+                assert [leak["item_id"] for leak in passages.leaks(around)] == [7] * (n <= length // 5)
+
+
 @pytest.mark.parametrize("block_chars", [32 << 20, 200])
 def test_leaks_with_changed_words(spark, monkeypatch, block_chars):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", block_chars)
