@@ -205,7 +205,8 @@ def compare_sources(docs: DataFrame, text: str = "text", lang: str = "lang", sou
     totals = words.select("lang", F.inline("uses")).groupBy("lang", "source").agg(F.sum("uses").alias("total"))
     languages = (totals.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "total"))).alias("sources"))
                  .join(words.groupBy("lang").agg(F.count_if(F.col("word") != "").alias("n_words")), "lang"))
-    compared = words.join(languages, "lang").select("lang", "word", "uses", "sources", "n_words").mapInArrow(
+    # The result has the square of this table's entries, so it is small enough for every task.
+    compared = words.join(F.broadcast(languages), "lang").select("lang", "word", "uses", "sources", "n_words").mapInArrow(
         _compared, "lang string, source string, part string, item string, value long")
     best_first = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("value"), "item")).alias("rank")
     compared = cut_lineage(compared)
