@@ -15,9 +15,9 @@ their records contribute goes back to the documents.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import heapq
-import re
 import struct
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby
@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopkeep.llm.texts import documents, keep_columns
-from shopkeep.llm.token_stream import KNOWN_WORDS, TOKENIZER, encode, shared_vocabulary, tokenizer_path
+from shopkeep.llm.token_stream import KNOWN_WORDS, TOKENIZER, Vocabulary, encode, shared_model, tokenizer_path
 from shopkeep.session import cut_lineage
 
 PIECES = "piece_bpe_32k.model"
@@ -50,55 +51,35 @@ TOKEN_BITS, DOC_BITS = 19, 24
 ADDED = ["n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"]
 
 
-class Pieces(dict):
-    """Tokens of a piece model by word, filled as words occur.
+class Words(Vocabulary):
+    """A byte-level vocabulary whose short words are merged by a library, which takes ranks for numbers."""
 
-    No piece holds a blank behind another character, so nothing is merged across
-    the start of a word, and each word can be looked up by itself.
-    """
-
-    WORD = re.compile(r"\x20+[^\x20]*")
-
-    def __init__(self, model: bytes):
-        super().__init__()
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [self.model.id_to_piece(number) for number in range(self.model.get_piece_size())]
-        if any("▁" in piece.lstrip("▁") for piece in pieces):
-            raise ValueError("pieces of this model reach over the start of a word")
-        self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(number) else piece.replace("▁", " ").encode()
-                      for number, piece in enumerate(pieces)]
-        self.lengths = np.array([len(content) for content in self.bytes])
-        self.blank = (self.model.piece_to_id("▁"),)
+    def __init__(self, data: bytes):
+        super().__init__(data)
+        made = [number for _, number in sorted(self.pairs.values())]
+        if made != sorted(made) or made[:1] <= [max(self.single)]:
+            raise ValueError("the tokens are not numbered in the order of their merges")
+        ranks = {self.bytes[number]: number for number in [*self.single, *made]}
+        self.library = tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(word) > 16:
+            return super().__missing__(word)
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        tokens = tuple(self.model.encode(word[1:])) if len(word) > 1 else self.blank  # the model adds one blank itself
-        if len(word) <= 64:
-            self[word] = tokens
+        self[word] = tokens = tuple(self.library.encode_ordinary(word))
         return tokens
 
-    def encode(self, text: str) -> np.ndarray:
-        """The tokens of a text that begins with a blank."""
-        return np.fromiter((token for word in self.WORD.findall(text) for token in self[word]), np.int32)
-
-
-_MODELS: dict[int, Pieces] = {}
 
+class Pieces:
+    """A piece model and what its tokens spell."""
 
-def shared_pieces(spark: SparkSession, path: str) -> Callable[[], Pieces]:
-    """A function that gives tasks the piece model at ``path``, read once by each worker."""
-    with open(path, "rb") as file:
-        sent = spark.sparkContext.broadcast(file.read())
-
-    def load() -> Pieces:
-        key = hash(sent.value)
-        if key not in _MODELS:
-            _MODELS.clear()
-            _MODELS[key] = Pieces(sent.value)
-        return _MODELS[key]
-
-    return load
+    def __init__(self, data: bytes):
+        self.model = sentencepiece.SentencePieceProcessor(model_proto=data)
+        pieces = [self.model.id_to_piece(number) for number in range(self.model.get_piece_size())]
+        self.bytes = [bytes([int(piece[3:5], 16)]) if self.model.is_byte(number) else piece.replace("▁", " ").encode()
+                      for number, piece in enumerate(pieces)]
+        self.lengths = np.array([len(content) for content in self.bytes])
 
 
 def aligned(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,13 +89,18 @@ def aligned(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at_b[a_ends], at_a[b_ends]
 
 
+@functools.cache
+def _written(size: int) -> list[str]:
+    """Each number below ``size`` with a mark behind it, for one mark after the other."""
+    return [f"{number}{mark}" for mark in ",|;" for number in range(size)]
+
+
 def written_groups(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
     """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    group = lambda cuts: np.cumsum(cuts) - cuts
+    group, bits = (lambda cuts: np.cumsum(cuts) - cuts), int(max(a.max(), b.max())).bit_length()
     order = np.argsort(np.concatenate([2 * group(a_cuts), 2 * group(b_cuts) + 1]), kind="stable")
-    tokens = np.concatenate([a, b])[order].tolist()
-    marks = np.concatenate([np.where(a_cuts, "|", ","), np.where(b_cuts, ";", ",")])[order].tolist()
-    return "".join([f"{token}{mark}" for token, mark in zip(tokens, marks)])[:-1]
+    marked = np.concatenate([a + (a_cuts.astype(int) << bits), b + (b_cuts.astype(int) << bits + 1)])[order]
+    return "".join(map(_written(1 << bits).__getitem__, marked.tolist()))[:-1]
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
@@ -149,18 +135,18 @@ TEXT_FIELDS = pa.schema([*((name, pa.int64()) for name in ADDED[:4]), ("groups",
 RUN_FIELDS = pa.schema([("__part", pa.int32()), ("__run", pa.binary()), ("__sums", pa.binary())])
 
 
-def _shard(rows: pa.Table, text: str, first_row: int, a_words, b_words: Pieces, parts: int, digest: Callable[[str], str]) -> pa.Table:
+def _shard(rows: pa.Table, text: str, first_row: int, a_words: Words, b_words: Pieces, parts: int, digest: Callable[[str], str]) -> pa.Table:
     """A row for each text, then the runs of all their links."""
     found, links = [], [np.zeros(0, np.int64)]
     for number, value in enumerate(rows.column(text).to_pylist()):
-        row, value = first_row + number, f" {value or ''}"
-        b = b_words.encode(value) if len(value) > 1 else []
-        if len(b) == 0 or b"".join(map(b_words.bytes.__getitem__, b.tolist())) != value.encode():
+        row, b = first_row + number, b_words.model.encode(value or "")
+        value = f" {value or ''}"  # as the piece model reads it
+        if len(value) == 1 or b"".join(map(b_words.bytes.__getitem__, b)) != value.encode():
             found.append((0, 0, 0, 0, "", row))
             continue
-        a = encode(a_words, value, special=False)  # spells every text
+        a, b = encode(a_words, value, special=False), np.array(b)  # the first spells every text
         a_cuts, b_cuts = aligned(np.cumsum(a_words.lengths[a]) - 1, np.cumsum(b_words.lengths[b]) - 1)
-        pairs = b[b_cuts].astype(np.int64) << TOKEN_BITS | a[a_cuts]
+        pairs = b[b_cuts] << TOKEN_BITS | a[a_cuts]
         links.append(pairs << DOC_BITS | number)
         found.append((len(a), len(b), len(pairs), len(pairs), digest(written_groups(a, b, a_cuts, b_cuts)), row))
     runs = [*_runs(np.concatenate(links), first_row, parts)]
@@ -241,7 +227,7 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, text: str = "text",
     fields += [T.StructField(name, T.StringType() if name == "groups" else T.LongType()) for name in ADDED[:5]]
     fields += [T.StructField("__row", T.LongType()), T.StructField("__part", T.IntegerType()),
                T.StructField("__run", T.BinaryType()), T.StructField("__sums", T.BinaryType())]
-    code = _coded(shared_vocabulary(spark, a_path), shared_pieces(spark, b_path), text, parts, digest)
+    code = _coded(shared_model(spark, a_path, Words), shared_model(spark, b_path, Pieces), text, parts, digest)
     coded = cut_lineage(docs.select(*(F.col(f"`{name}`") for name in names), F.col(text)).mapInArrow(code, T.StructType(fields)))
     runs = coded.where("__part is not null").select("__part", "__run", "__sums")
     some = _merged(runs.withColumn("__some", F.crc32("__sums") % F.lit(1 + coded.rdd.getNumPartitions() // MERGED)), "__part", "__some")

@@ -14,12 +14,13 @@ import hashlib
 import heapq
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,38 +138,21 @@ class Vocabulary(dict):
         return tokens
 
 
-@functools.lru_cache(2)
-def _vocabulary(digest: str, load) -> Vocabulary:
-    return Vocabulary(load())
+_MODELS: dict[tuple[type, str], object] = {}
 
 
-def shared_vocabulary(spark: SparkSession, path: str):
-    """A function that gives tasks the vocabulary of a tokenizer file, read once by each worker."""
+def shared_model(spark: SparkSession, path: str, kind: Callable[[bytes], object] = Vocabulary) -> Callable[[], object]:
+    """A function that gives tasks a model made from the file at ``path``, once in each worker."""
     ship_library(spark)
     with open(path, "rb") as file:
         data = file.read()
-    sent, digest = spark.sparkContext.broadcast(data), hashlib.sha256(data).hexdigest()
-    return functools.partial(_load, sent, digest)
+    return functools.partial(_model, kind, hashlib.sha256(data).hexdigest(), spark.sparkContext.broadcast(data))
 
 
-def _load(sent, digest: str) -> Vocabulary:
-    return _vocabulary(digest, _Content(sent))
-
-
-class _Content:
-    """The broadcast bytes of a file; all of them are equal as keys, since the digest tells files apart."""
-
-    def __init__(self, sent):
-        self.sent = sent
-
-    def __call__(self) -> bytes:
-        return self.sent.value
-
-    def __eq__(self, other) -> bool:
-        return isinstance(other, _Content)
-
-    def __hash__(self) -> int:
-        return 0
+def _model(kind: Callable[[bytes], object], digest: str, sent: Broadcast) -> object:
+    if (kind, digest) not in _MODELS:
+        _MODELS[kind, digest] = kind(sent.value)
+    return _MODELS[kind, digest]
 
 
 class Encoder:
@@ -259,7 +243,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", special: bool =
 
     A null or empty text has none.  An input column named ``tokens`` is replaced.
     """
-    load = shared_vocabulary(docs.sparkSession, path)
+    load = shared_model(docs.sparkSession, path)
 
     def run(texts: pa.Array) -> pa.Array:
         found = [encode(load(), value or "", special) for value in texts.to_pylist()]
@@ -272,7 +256,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", special: bool =
 
 def decoded(spark: SparkSession, path: str, tokens: Column) -> Column:
     """The text that each array of token ids stands for; null for null."""
-    load = shared_vocabulary(spark, path)
+    load = shared_model(spark, path)
 
     def run(arrays: pa.Array) -> pa.Array:
         return pa.array([None if value is None else decode(load(), value.values.to_numpy()) for value in arrays], pa.string())
