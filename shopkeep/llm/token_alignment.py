@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopkeep.llm.texts import documents, keep_columns
-from shopkeep.llm.token_stream import KNOWN_WORDS, TOKENIZER, Vocabulary, encode, shared_model, tokenizer_path
+from shopkeep.llm.token_stream import TOKENIZER, Vocabulary, encode, shared_model, tokenizer_path
 from shopkeep.session import cut_lineage
 
 PIECES = "piece_bpe_32k.model"
@@ -62,13 +62,8 @@ class Words(Vocabulary):
         ranks = {self.bytes[number]: number for number in [*self.single, *made]}
         self.library = tiktoken.Encoding("words", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(word) > 16:
-            return super().__missing__(word)
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = tokens = tuple(self.library.encode_ordinary(word))
-        return tokens
+    def short_word(self, word: str) -> list[int]:
+        return self.library.encode_ordinary(word)
 
 
 class Pieces:

@@ -77,6 +77,7 @@ class Vocabulary(dict):
 
     def __init__(self, data: bytes):
         super().__init__()
+        self.earlier = {}
         file, letters = json.loads(data), byte_letters()
         spell = lambda token: bytes(letters[letter] for letter in token)
         ids = {spell(token): number for token, number in file["model"]["vocab"].items()}
@@ -85,6 +86,7 @@ class Vocabulary(dict):
         self.single = [ids[bytes([byte])] for byte in range(256)]
         self.pairs = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in reversed([*enumerate(pairs)])}
         self.special = {token["content"]: token["id"] for token in file["added_tokens"]}
+        self.split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         spelled = ids | {content.encode(): number for content, number in self.special.items()}
         self.bytes = [b""] * (max(spelled.values()) + 1)
         for content, number in spelled.items():
@@ -128,13 +130,16 @@ class Vocabulary(dict):
                 yield token
             del data[:done]
 
+    def short_word(self, word: str) -> list[int]:
+        return self.merge(word.encode())
+
     def __missing__(self, word: str) -> tuple[int, ...]:
-        data = word.encode()
-        if len(data) > 64:
-            return tuple(self.stable(bytearray(data), True))
-        if len(self) >= KNOWN_WORDS:
+        if len(word) > 64:
+            return tuple(self.stable(bytearray(word.encode()), True))
+        if len(self) >= KNOWN_WORDS:  # words in use are taken over from the earlier ones
+            self.earlier = dict(self)
             self.clear()
-        self[word] = tokens = tuple(self.merge(data))
+        self[word] = tokens = self.earlier.get(word) or tuple(self.short_word(word))
         return tokens
 
 
@@ -164,27 +169,26 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, special: bool = True):
         self.words, self.special = vocabulary, vocabulary.special if special else {}
-        self.split = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.held, self.word, self.rest = "", bytearray(), None
 
-    def feed(self, block: str) -> Iterator[int]:
-        """The tokens that are final once ``block`` has been read."""
+    def feed(self, block: str) -> Iterator[Iterable[tuple[int, ...]]]:
+        """The tokens that are final once ``block`` has been read, by word."""
         text = self.held + block
-        while self.split and (found := self.split.search(text)):
+        while self.special and (found := self.words.split.search(text)):
             self.held = text[:found.start()]
             yield from self.close()
-            yield self.special[found[0]]
+            yield [(self.special[found[0]],)]
             text = text[found.end():]
         known = len(text) - max((size for name in self.special for size in range(1, len(name)) if text.endswith(name[:size])), default=0)
         yield from self._tokens(text[:known], False)
         self.held += text[known:]
 
-    def close(self) -> Iterator[int]:
+    def close(self) -> Iterator[Iterable[tuple[int, ...]]]:
         """The tokens that are left at the end of the text."""
         text, self.held = self.held, ""
         yield from self._tokens(text, True)
 
-    def _tokens(self, text: str, is_end: bool) -> Iterator[int]:
+    def _tokens(self, text: str, is_end: bool) -> Iterator[Iterable[tuple[int, ...]]]:
         """Tokens of ``text``; what later text may change is held."""
         at = 0
         if self.rest is not None:
@@ -193,38 +197,39 @@ class Encoder:
             if self.rest is _REST[-1] and at and not (is_end and at == len(text)):
                 at -= 1  # the last blank may belong to the next word
             self.word += text[:at].encode()
-            yield from self.words.stable(self.word, not goes_on)
+            yield [tuple(self.words.stable(self.word, not goes_on))]
             if goes_on:
                 self.held = text[at:]
                 return
             self.rest = None
         border = None if is_end else _BORDER.search(text, at)
         end = len(text) if is_end else border.start() if border else at
-        yield from chain.from_iterable(map(self.words.__getitem__, _WORD.findall(text, at, end) if end == len(text) else _WORD.findall(text[at:end])))
+        yield map(self.words.__getitem__, _WORD.findall(text[at:end]))
         self.held = text[end:]
         if len(self.held) > WINDOW:
             yield from self._long(self.held)
 
-    def _long(self, text: str) -> Iterator[int]:
+    def _long(self, text: str) -> Iterator[Iterable[tuple[int, ...]]]:
         """Tokens of a text without a border, of which the last word may go on."""
         for found in _WORD.finditer(text):
             if found.end() == len(text) or found.start() + 3 > len(text):
                 break
-            yield from self.words[found[0]]
+            yield [self.words[found[0]]]
         self.held = text[found.start():]
         if len(self.held) > WINDOW:
             last = self.held[-1]
             self.rest = next(rest for rest in _REST if rest.fullmatch(last))
             is_blank = self.rest is _REST[-1]
             self.word, self.held = bytearray(self.held[:-1 if is_blank else None].encode()), last if is_blank else ""
-            yield from self.words.stable(self.word, False)
+            yield [tuple(self.words.stable(self.word, False))]
 
 
 def encode(vocabulary: Vocabulary, text: str, special: bool = True) -> np.ndarray:
     """The tokens of a whole text."""
     encoder = Encoder(vocabulary, special)
     blocks = (encoder.feed(text[at:at + BLOCK]) for at in range(0, len(text), BLOCK))
-    return np.fromiter(chain(chain.from_iterable(blocks), encoder.close()), np.int32)
+    words = chain.from_iterable(chain(chain.from_iterable(blocks), encoder.close()))
+    return np.fromiter(chain.from_iterable(words), np.int32)
 
 
 def decode(vocabulary: Vocabulary, tokens: np.ndarray) -> str:
@@ -250,7 +255,8 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", special: bool =
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *found]))
 
-    tokens = F.arrow_udf(run, "array<int>")(F.col(text))
+    # Spark would encode anew for each later use of the tokens if it could count on equal results.
+    tokens = F.arrow_udf(run, "array<int>").asNondeterministic()(F.col(text))
     return docs.select(*(F.col(f"`{c}`") for c in keep_columns(docs, ["tokens"])), tokens.alias("tokens"))
 
 
