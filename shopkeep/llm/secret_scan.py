@@ -18,7 +18,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +33,10 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_URL = re.compile(r"(?:%[89A-Fa-f][0-9A-Fa-f])+|%[0-7][0-9A-Fa-f]")
-_UNICODE = re.compile(r"(?:\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2})|\\u[0-9a-fA-F]{4}|\\x[0-9a-fA-F]{2}")
+#: A stretch in which escapes can stand, and the end of a complete one.
+_ESCAPES = re.compile(r"[%\\][%\\ux0-9A-Fa-f]+")
+_ESCAPE_END = re.compile(r"(%|\\x|\\u[0-9A-Fa-f]{2})[0-9A-Fa-f]{2}\Z")
+_HEX_DIGITS = frozenset("0123456789ABCDEFabcdef")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _BASE64_LINES = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\t\x20]*[A-Za-z0-9+/_-]+)*={0,2}")
 _STANDARD = str.maketrans("-_", "+/")
@@ -78,9 +80,10 @@ class _Layer:
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """The span of the outermost text that ``start:end`` of this layer came from."""
-        if self.source is None:
-            return start, end
-        return self.source.origin(self._back(start, 2), self._back(end - 1, 3))
+        layer = self
+        while layer.source is not None:
+            start, end, layer = layer._back(start, 2), layer._back(end - 1, 3), layer.source
+        return start, end
 
     def _back(self, at: int, side: int) -> int:
         """The place in the source of a character: its start (2) or its end (3)."""
@@ -91,24 +94,44 @@ class _Layer:
         return source[side - 2] if at < stop else source[1] + at - stop + side - 2
 
 
-def _decode_url(match: re.Match) -> str:
-    return bytes.fromhex(match[0].replace("%", "")).decode("utf-8", "replace")
+def _characters(escapes: str) -> Iterator[tuple[str, int, int]]:
+    """What a stretch of escapes stands for in the end, with the place of each part.
 
-
-def _decode_unicode(match: re.Match) -> str:
-    units = [int(code, 16) for code in re.split(r"\\[ux]", match[0])[1:]]
-    return b"".join(unit.to_bytes(2, "little") for unit in units).decode("utf-16-le", "replace")
+    A decoded character may complete or begin another escape, so each is put
+    back and looked at again; nested escapes take one pass, however deep.
+    """
+    read = []  # character, start, and the code of half a character with its kind
+    for at, character in enumerate(escapes):
+        read.append((character, at, None))
+        while read[-1][0] in _HEX_DIGITS and (found := _ESCAPE_END.search("".join([c for c, *_ in read[-6:]]))):
+            kind, code = found[0][0], int(found[0].lstrip("%\\ux"), 16)
+            is_half = code > 0x7F if kind == "%" else 0xD800 <= code < 0xE000
+            start = read[-len(found[0])][1]
+            del read[-len(found[0]):]
+            read.append(("\ufffd", start, (kind, code)) if is_half else (chr(code), start, None))
+    ends = [start for _, start, _ in read[1:]] + [len(escapes)]
+    for kind, group in groupby(zip(read, ends), lambda part: part[0][2] and part[0][2][0]):
+        if kind is None:
+            yield from ((character, start, end) for (character, start, _), end in group)
+            continue
+        halves = [(code, start, end) for (_, start, (_, code)), end in group]
+        data = bytes(code for code, *_ in halves).decode("utf-8", "replace") if kind == "%" else b"".join(
+            code.to_bytes(2, "little") for code, *_ in halves).decode("utf-16-le", "replace")
+        yield data, halves[0][1], halves[-1][2]
 
 
-def _replaced(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
-    """``layer`` with all escapes of one kind decoded in place."""
+def _unescaped(layer: _Layer) -> _Layer | None:
+    """``layer`` with all URL and Unicode escapes decoded in place."""
     out, parts, last, length = [], [], 0, 0
-    for match in pattern.finditer(layer.text):
-        plain = decode(match)
-        length += match.start() - last
-        out += [layer.text[last:match.start()], plain]
-        parts.append((length, length + len(plain), match.start(), match.end()))
-        length, last = length + len(plain), match.end()
+    for stretch in _ESCAPES.finditer(layer.text):
+        for plain, start, end in _characters(stretch[0]):
+            if end - start == 1:
+                continue
+            start, end = start + stretch.start(), end + stretch.start()
+            length += start - last
+            out += [layer.text[last:start], plain]
+            parts.append((length, length + len(plain), start, end))
+            length, last = length + len(plain), end
     return _Layer("".join([*out, layer.text[last:]]), layer, parts) if parts else None
 
 
@@ -328,9 +351,8 @@ def _inner(layer: _Layer, unread: dict[str, list]) -> Iterator[_Layer]:
             for line in _BASE64.finditer(layer.text, start, end):
                 for text in _opened(line[0], []):
                     yield _Layer(text, layer, [(0, len(text), *line.span())])
-    for pattern, decode in ((_UNICODE, _decode_unicode), (_URL, _decode_url)):
-        if found := _replaced(layer, pattern, decode):
-            yield found
+    if found := _unescaped(layer):
+        yield found
 
 
 def find_secrets(text: str | None) -> dict:

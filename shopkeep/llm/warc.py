@@ -13,7 +13,9 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -54,8 +56,8 @@ def from_chunks(body: bytes) -> bytes | None:
         except ValueError:
             return None
         start, at = line + 2, line + 4 + size
-        if size == 0:
-            return b"".join(parts)
+        if size <= 0:
+            return b"".join(parts) if size == 0 else None
         if body[start + size:at] != b"\r\n":
             return None
         parts.append(body[start:start + size])
@@ -126,29 +128,55 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, page_id: str
      .write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
-def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict, bytes]]:
-    """The named fields, in lower case, and the block of each record."""
-    while line := archive.readline():
-        if not line.strip():
+def _number(fields: dict, name: str) -> int | None:
+    """A field that must be a whole number of 64 bits; None if it is missing or is not."""
+    value = fields.get(name, "")
+    return int(value) if re.fullmatch("-?[0-9]{1,19}", value) and abs(int(value)) < 1 << 63 else None
+
+
+def _read(archive: io.BufferedIOBase, size: int | None = None) -> bytes:
+    """The next line, or up to ``size`` bytes; less where a damaged archive ends."""
+    parts, left = [], size
+    try:
+        while left is None or left > 0:
+            part = archive.readline() if left is None else archive.read(min(left, 1 << 20))
+            parts.append(part)
+            if left is None or not part:
+                break
+            left -= len(part)
+    except (EOFError, OSError, zlib.error):
+        pass
+    return b"".join(parts)
+
+
+def parse_records(archive: io.BufferedIOBase) -> Iterator[tuple[dict, bytes | None]]:
+    """The named fields, in lower case, and the block of each record.
+
+    The block is None if the archive ends within it or its length is unreadable.
+    Reading then goes on at the next line that begins a record.
+    """
+    while line := _read(archive):
+        if not line.startswith(b"WARC/"):
             continue
         fields = {}
-        while (line := archive.readline()).strip():
+        while (line := _read(archive)).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
             fields[name.strip().lower()] = value.strip()
-        yield fields, archive.read(int(fields.get("content-length", 0)))
+        size = _number(fields, "content-length")
+        block = None if size is None or size < 0 else _read(archive, size)
+        yield fields, block if block is not None and len(block) == size else None
 
 
 def _segments(files: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    number = lambda fields, name: int(fields[name]) if name in fields else None
     columns = ["origin", "number", "total", "kind", "page_id", "url", "digest", "block"]
     for batch in files:
         for content in batch["content"]:
             rows, held = [], 0
             for fields, block in parse_records(gzip.GzipFile(fileobj=io.BytesIO(content))):
-                rows.append((fields.get("warc-segment-origin-id", fields.get("warc-record-id")), number(fields, "warc-segment-number") or 1,
-                             number(fields, "warc-segment-total-length"), fields.get("warc-type"), number(fields, "page-id"),
+                rows.append((fields.get("warc-segment-origin-id", fields.get("warc-record-id")), _number(fields, "warc-segment-number") or 1,
+                             _number(fields, "warc-segment-total-length"), fields.get("warc-type"), _number(fields, "page-id"),
                              fields.get("warc-target-uri"), fields.get("warc-payload-digest", "").removeprefix("sha1:") or None, block))
-                held += len(block)
+                held += len(block or b"")
                 if held > HELD_BYTES:
                     yield pd.DataFrame(rows, columns=columns, dtype="object")
                     rows, held = [], 0
@@ -176,13 +204,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     ship_library(spark)
     files = spark.read.format("binaryFile").load(path).select("content")
-    segments = files.mapInPandas(_segments, "origin string, number int, total long, kind string, page_id long, url string, digest string, block binary")
+    segments = files.mapInPandas(_segments, "origin string, number long, total long, kind string, page_id long, url string, digest string, block binary")
     whole = segments.groupBy("origin").agg(
         F.array_sort(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("total"),
         *[F.max(F.when(F.col("kind") != "continuation", F.col(c))).alias(c) for c in ("kind", "page_id", "url", "digest")])
     whole = whole.where("kind in ('response', 'revisit')")
     length = F.aggregate("parts", F.lit(0).cast("long"), lambda sum_, part: sum_ + F.length(part["block"]))
-    in_order = (F.element_at("parts", -1)["number"] == F.size("parts")) & F.coalesce(F.col("total") == length, F.size("parts") == 1)
+    in_order = (F.element_at("parts", -1)["number"] == F.size("parts")) & ~F.exists("parts", lambda part: part["block"].isNull()) & F.coalesce(F.col("total") == length, F.size("parts") == 1)
     unframed = F.pandas_udf(_payloads, "payload binary, digest string")
     read = whole.withColumn("read", unframed(F.when(in_order & (F.col("kind") == "response"), F.transform("parts", lambda part: part["block"]))))
     right = F.when(F.col("kind") == "revisit", in_order).otherwise(F.coalesce(F.col("read.digest") == F.col("digest"), F.lit(False)))

@@ -198,3 +198,23 @@ def test_broken_framing_and_missing_segments(spark, tmp_dir):
         out.write(b"\r\n\r\n".join([records[0], *records[2:], b""]))
     assert [(r.complete, r.payload) for r in warc.read_archives(spark, os.path.join(tmp_dir, "part")).collect()] == [(False, None)]
     assert len(list(warc.parse_records(io.BytesIO(b"\r\n\r\n".join([*records, b""]))))) == len(records)
+
+
+@pytest.mark.parametrize("head, tail", [("%" + "25" * 100_000 + "70", ""), ("\\" + "u005c" * 20_000 + "u0070", ""), ("%%37%30", ""), ("%7" + "%3" * 50_000 + "0", "")])
+def test_escapes_may_be_nested_to_any_depth(head, tail):
+    text = f"see {head}assword=made-up-1{tail} here"  # made up for the test
+    assert [(f["start"], f["end"]) for f in find_secrets(text)["found"] if f["kind"] == "assign"] == [(4, len(text) - 5)]
+
+
+def test_damaged_archives_keep_their_good_records(spark, tmp_dir):
+    """The damage is made up: bad lengths and framing, and an archive that ends early."""
+    page = lambda number: next(warc.page_records(number, "u", b"text %d" % number, False))
+    bad_length, bad_frame = page(2).replace(b"Content-Length: ", b"Content-Length: x"), page(3).replace(b"6\r\ntext", b"-6\r\ntext")
+    bad_frame = bad_frame.replace(b"Content-Length: %d" % (len(page(3).split(b"\r\n\r\n", 1)[1])), b"Content-Length: %d" % (len(page(3).split(b"\r\n\r\n", 1)[1]) + 1))
+    whole = gzip.compress(b"\r\n\r\n".join([page(1), bad_length, bad_frame, page(-4), b""]))
+    cut = gzip.compress(b"\r\n\r\n".join([page(5), page(6) + os.urandom(50_000)]))[:-20_000]
+    for name, data in (("a.gz", whole), ("b.gz", cut), ("c.gz", b"no archive")):
+        with open(os.path.join(tmp_dir, name), "wb") as file:
+            file.write(data)
+    got = {r.page_id: (r.complete, r.payload) for r in warc.read_archives(spark, tmp_dir).collect()}
+    assert {key: value for key, value in got.items() if key != 6} == {1: (True, b"text 1"), 2: (False, None), 3: (False, None), -4: (True, b"text -4"), 5: (True, b"text 5")}
