@@ -38,10 +38,27 @@ def measure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "measure_rows")
 
 
+def _magnitude(value: Column) -> Column:
+    """The power of ten just above a plain decimal, from its text alone; null for zero.
+
+    An exponent may ask for a number with a billion digits, so it is read
+    before any such number is built.
+    """
+    whole = F.regexp_extract(value, r"^[+-]?0*([0-9]*)", 1)
+    zeros = F.regexp_extract(value, r"^[+-]?0*\.(0*)", 1)
+    exponent = F.regexp_extract(value, r"[eE]([+-]?)0*([0-9]*)\z", 2)
+    size = F.when(F.char_length(exponent) > 15, F.lit(10**15)).otherwise(F.coalesce(exponent.try_cast("bigint"), F.lit(0)))
+    shift = F.when(value.rlike(r"[eE]-"), -size).otherwise(size)
+    digits = F.when(whole != "", F.char_length(whole)).otherwise(-F.char_length(zeros))
+    return F.when(value.rlike(r"^[^eE]*[1-9]"), digits + shift)
+
+
 def exact_value(value: Column) -> Column:
     """The value as DECIMAL(38,18), rounded half away from zero; null when
     the text is not a plain decimal or needs more than 20 integer digits."""
-    return F.when(value.rlike(DECIMAL_TEXT), value.try_cast(VALUE_TYPE))
+    size = _magnitude(value)
+    return F.when(value.rlike(DECIMAL_TEXT), F.when(size.isNull() | (size < -18), F.lit(0).cast(VALUE_TYPE))
+                  .when(size <= 20, value.try_cast(VALUE_TYPE)))
 
 
 def bad_value(value: Column) -> Column:
