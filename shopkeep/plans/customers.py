@@ -20,7 +20,7 @@ from shopkeep.functions.dates import invoice_time, invoice_time_duckdb
 from shopkeep.functions.money import is_cancellation, line_total, sum_or_zero
 from shopkeep.plans.reviews import review_rows
 from shopkeep.session import job_dir
-from shopkeep.sinks.current import keep_current
+from shopkeep.sinks.current import merge_new_files
 from shopkeep.sources.csv_text import parse_files, records_with
 from shopkeep.sources.tables import bind_invoice_columns, invoice_lines, read_table, table_path
 
@@ -125,7 +125,14 @@ def new_vs_returning_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- country history
 
-def country_runs(lines: DataFrame) -> DataFrame:
+def seen_countries(lines: DataFrame) -> DataFrame:
+    """When each customer was seen in which country: ``CustomerID, ts, InvoiceNo, Country``."""
+    return (lines.withColumn("ts", invoice_time())
+            .where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull() & F.col("ts").isNotNull())
+            .select("CustomerID", "ts", "InvoiceNo", "Country").distinct())
+
+
+def country_runs(seen: DataFrame) -> DataFrame:
     """Runs of consecutive lines with the same country, per customer.
 
     Lines are ordered by (time, InvoiceNo, Country).  To keep a hot customer
@@ -134,12 +141,7 @@ def country_runs(lines: DataFrame) -> DataFrame:
     window over the per-hour summaries supplies the country that precedes
     each slice.  Only run starts, which are few, are numbered per customer.
     """
-    keyed = (lines.withColumn("ts", invoice_time())
-             .where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull()
-                    & F.col("ts").isNotNull())
-             .select("CustomerID", "ts", "InvoiceNo", "Country")
-             .distinct()
-             .withColumn("slot", F.date_trunc("hour", "ts")))
+    keyed = seen.withColumn("slot", F.date_trunc("hour", "ts"))
     order = ["ts", "InvoiceNo", "Country"]
     in_slot = Window.partitionBy("CustomerID", "slot").orderBy(*order)
     keyed = keyed.withColumn("prev_in_slot", F.lag("Country").over(in_slot))
@@ -162,16 +164,32 @@ def country_runs(lines: DataFrame) -> DataFrame:
         F.lead("valid_from").over(per_customer).isNull().alias("is_current"))
 
 
+def with_runs(rows: DataFrame) -> DataFrame:
+    """What is stored of a history: when customers were seen, and behind that the runs it makes.
+
+    A late line can split a run, so its customer's runs are made anew; they are
+    told from the rest by their number.
+    """
+    columns = ["CustomerID", "ts", "InvoiceNo", "Country", "run", "valid_to", "is_current"]
+    seen = rows.where("run is null").select(*columns[:4]).distinct()
+    return rows.select(*columns).where(F.lit(False)).unionByName(seen, allowMissingColumns=True).unionByName(
+        country_runs(seen).withColumnRenamed("valid_from", "ts"), allowMissingColumns=True)
+
+
 def customer_country_history(spark: SparkSession, data_dir: str,
                              location: str | None = None) -> DataFrame:
     """History of each customer's country, one row per unbroken stay.
 
-    The history is stored.  Customers with lines in a new file, however old
-    those lines are, get their whole history anew; the others keep theirs.
+    The history is stored with the lines it follows from, reduced to time and
+    country.  A new file, however old its lines are, touches only the parts of
+    the store that hold its customers.
     """
     source = table_path(data_dir, "invoice_lines")
     base = location or job_dir(spark, "customer_country_history", source)
-    return keep_current(spark, source, "CustomerID", lambda rows: country_runs(bind_invoice_columns(rows)), base)
+    summarise = lambda rows: seen_countries(bind_invoice_columns(rows)).select(
+        "*", F.lit(None).cast("int").alias("run"), F.lit(None).cast("timestamp_ntz").alias("valid_to"), F.lit(None).cast("boolean").alias("is_current"))
+    stored = merge_new_files(spark, source, "CustomerID", summarise, with_runs, base)
+    return stored.where("run is not null").select("CustomerID", "run", "Country", F.col("ts").alias("valid_from"), "valid_to", "is_current")
 
 
 # ---------------------------------------------------------------- latest country
@@ -190,16 +208,22 @@ def latest_country_of(lines: DataFrame) -> DataFrame:
                        F.col("b.ts").alias("last_seen"), F.col("b.InvoiceNo").alias("last_invoice"))
 
 
+def merge_latest(found: DataFrame) -> DataFrame:
+    """The latest of several findings about each customer."""
+    best = found.groupBy("CustomerID").agg(F.max(F.struct("last_seen", "last_invoice", "Country")).alias("b"))
+    return best.select("CustomerID", "b.Country", "b.last_seen", "b.last_invoice")
+
+
 def customer_latest_country(spark: SparkSession, data_dir: str,
                             location: str | None = None) -> DataFrame:
     """Keep a stored customer table current: latest country and last-seen time.
 
-    Customers with lines in a new file are read again from all their lines,
-    so an older batch that arrives late never overwrites a newer country.
+    What new files tell is compared with what is stored, so an older batch that
+    arrives late never overwrites a newer country.
     """
     source = table_path(data_dir, "invoice_lines")
     base = location or job_dir(spark, "customer_latest_country", source)
-    stored = keep_current(spark, source, "CustomerID", lambda rows: latest_country_of(bind_invoice_columns(rows)), base)
+    stored = merge_new_files(spark, source, "CustomerID", lambda rows: latest_country_of(bind_invoice_columns(rows)), merge_latest, base)
     return stored.select("CustomerID", "Country", "last_seen")
 
 

@@ -16,7 +16,7 @@ from shopkeep.operators.profile import drop_duplicate_rows
 from shopkeep.operators.ranks import nearest_rank, values_at_ranks
 from shopkeep.plans.sales import invoice_totals_of
 from shopkeep.session import cut_lineage, job_dir
-from shopkeep.sinks.current import keep_current
+from shopkeep.sinks.current import merge_new_files
 from shopkeep.sources.tables import INVOICE_COLUMNS, bind_invoice_columns, invoice_lines, table_path
 
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -243,15 +243,20 @@ def invoice_summary_of(lines: DataFrame) -> DataFrame:
                  F.min("CustomerID").alias("customer_id")))
 
 
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One row per invoice from summaries of parts of its lines."""
+    return summaries.groupBy("InvoiceNo").agg(F.sum("total").alias("total"), F.sum("lines").alias("lines"), F.min("customer_id").alias("customer_id"))
+
+
 def upsert_invoice_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep a stored table of invoice totals current as files of lines arrive.
 
-    Invoices with lines in a new file are summed again over all their lines
-    and replace their rows; the others keep theirs.
+    The lines of new files are summed per invoice and added to what is stored;
+    lines seen before are not read again.
     """
     source = table_path(data_dir, "invoice_lines")
     base = location or job_dir(spark, "upsert_invoice_totals", source)
-    return keep_current(spark, source, "InvoiceNo", lambda rows: invoice_summary_of(bind_invoice_columns(rows)), base)
+    return merge_new_files(spark, source, "InvoiceNo", lambda rows: invoice_summary_of(bind_invoice_columns(rows)), merge_summaries, base)
 
 
 UPSERT_INVOICE_TOTALS_SQL = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -97,7 +98,7 @@ def test_approx_distinct_customers_close(spark, data_root):
 
 @pytest.mark.parametrize("job, whole", [
     (invoices.upsert_invoice_totals, invoices.invoice_summary_of),
-    (customers.customer_country_history, customers.country_runs),
+    (customers.customer_country_history, lambda lines: customers.country_runs(customers.seen_countries(lines))),
     (customers.customer_latest_country, lambda lines: customers.latest_country_of(lines).drop("last_invoice"))])
 def test_late_lines_reach_the_stored_table(spark, data_root, tmp_path, job, whole):
     src = spark.read.parquet(os.path.join(data_root, "sf0.001", "invoice_lines.parquet"))
@@ -107,10 +108,31 @@ def test_late_lines_reach_the_stored_table(spark, data_root, tmp_path, job, whol
     src.where(f"NOT coalesce({late}, false)").write.parquet(table)
     job(spark, d, location=store)
     src.where(late).write.mode("append").parquet(table)
-    os.makedirs(os.path.join(store, "v2", "rows"))  # a run that stopped while writing
+    os.makedirs(os.path.join(store, "state", "v2", "files"))  # a run that stopped while writing
     for _ in range(2):
         assert_same_rows(job(spark, d, location=store).collect(), [tuple(r) for r in whole(src).collect()])
-    assert sorted(os.listdir(store)) == ["v1", "v2", "v3"]
+    assert sorted(os.listdir(os.path.join(store, "state"))) == ["v1", "v2", "v3"]
+
+
+def test_a_small_delivery_reads_and_writes_only_what_it_touches(spark, tmp_path):
+    columns = "InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, UnitPrice double, CustomerID long, Country string"
+    line = lambda number, price: (f"i{number}", "s", "d", 2, f"2025-01-{1 + number % 20:02} 10:00:00", price, number, "UK")
+    d, store = str(tmp_path), str(tmp_path / "store")
+    table = os.path.join(d, "invoice_lines.parquet")
+    spark.createDataFrame([line(n, 1.0) for n in range(300)], columns).write.parquet(table)
+    job = lambda: invoices.upsert_invoice_totals(spark, d, location=store)
+    assert job().count() == 300
+    spark.createDataFrame([line(7, 5.0), line(7, None), line(999, 1.0)], columns).coalesce(1).write.mode("append").parquet(table)
+    parts = lambda: {os.path.join(top, name): os.stat(os.path.join(top, name)).st_mtime_ns for top, _, names in os.walk(os.path.join(store, "rows")) for name in names if name.endswith(".parquet")}
+    before = parts()
+    want = {"i7": (12.0, 3, 7), "i999": (2.0, 1, 999), "i8": (2.0, 1, 8)}
+    got = {r.InvoiceNo: tuple(r)[1:] for r in job().collect()}
+    assert len(got) == 301 and {key: got[key] for key in want} == want
+    added = parts().keys() - before.keys()
+    assert before.items() <= parts().items() and 1 <= len({os.path.dirname(path) for path in added}) <= 2
+    shutil.rmtree(table)  # a changed delivery starts anew
+    spark.createDataFrame([line(1, 4.0)], columns).write.parquet(table)
+    assert [tuple(r) for r in job().collect()] == [("i1", 8.0, 1, 1)]
 
 
 def test_country_history_grows_incrementally(spark, data_root, tmp_path):
@@ -125,6 +147,6 @@ def test_country_history_grows_incrementally(spark, data_root, tmp_path):
     customers.customer_country_history(spark, early_dir, location=store)
     merged = customers.customer_country_history(spark, all_dir, location=store).collect()
     rerun = customers.customer_country_history(spark, all_dir, location=store).collect()
-    whole = customers.country_runs(src).collect()
+    whole = customers.country_runs(customers.seen_countries(src)).collect()
     assert_same_rows(merged, [tuple(r) for r in whole])
     assert_same_rows(rerun, [tuple(r) for r in whole])
