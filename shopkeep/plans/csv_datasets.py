@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopkeep.plans.landing_csv import csv_files
 from shopkeep.session import cut_lineage, job_dir
 from shopkeep.sinks.publish import stored_by
-from shopkeep.sources.csv_text import VALUE_COUNTS, inferred_type, missing_to_null, parse_files, value_counts
+from shopkeep.sources.csv_text import VALUE_COUNTS, held_by_double, inferred_type, missing_to_null, parse_files, value_counts
 from shopkeep.sources.tables import table_path
 
 
@@ -20,7 +20,8 @@ def merge_csv_frame(files: DataFrame, out: str) -> DataFrame:
 
     The order of columns does not matter, and records that are equal as text
     count once.  Each dataset is stored under ``out`` as typed Parquet;
-    columns of whole numbers stay whole there even if some are missing.
+    columns of whole numbers stay whole there even if some are missing, and
+    columns with a number that a DOUBLE would round are kept as text.
     Returns one row per dataset and column.
     """
     accepted = parse_files(files).where(F.col("status") == "published").withColumn("columns", F.array_sort("names"))
@@ -30,12 +31,13 @@ def merge_csv_frame(files: DataFrame, out: str) -> DataFrame:
         "dataset", F.transform("places", lambda p: missing_to_null(F.element_at("record", p))).alias("cells")).distinct())
     kinds = accepted.groupBy("dataset").agg(F.first("columns").alias("columns"), F.count(F.lit(1)).alias("files"))
     counts = (records.select("dataset", F.posexplode("cells").alias("place", "value"))
-              .groupBy("dataset", "place").agg(*value_counts(F.col("value"))))
+              .groupBy("dataset", "place").agg(*value_counts(F.col("value")), F.count_if(~held_by_double(F.col("value"))).alias("inexact")))
     columns = cut_lineage(kinds.select("dataset", "files", F.posexplode("columns").alias("place", "column"))
-                          .join(counts, ["dataset", "place"], "left").fillna(0, list(VALUE_COUNTS))
+                          .join(counts, ["dataset", "place"], "left").fillna(0, [*VALUE_COUNTS, "inexact"])
                           .withColumn("type", inferred_type()))
     whole = (F.col("type") == "DOUBLE") & (F.col("present") > 0) & (F.col("ints") == F.col("present"))
-    stored_as = F.when(whole, F.lit("BIGINT")).otherwise(F.col("type"))
+    stored_as = (F.when(whole, F.lit("BIGINT")).when((F.col("type") == "DOUBLE") & (F.col("inexact") > 0), F.lit("STRING"))
+                 .otherwise(F.col("type")))
     tables = columns.groupBy("dataset").agg(
         F.array_sort(F.collect_list(F.struct("place", "column", stored_as.alias("type")))).alias("columns")).collect()
 

@@ -24,7 +24,7 @@ from shopkeep.functions.text import strip_whitespace
 from shopkeep.operators.serials import assign_serials
 from shopkeep.session import cut_lineage, job_dir, path_exists, ship_library, spread
 from shopkeep.sinks.tables import check_table_name, name_at
-from shopkeep.sources.json_docs import inspect_metadata_documents
+from shopkeep.sources.json_docs import inspect_metadata_documents, profile_metadata_documents
 from shopkeep.sources.tables import read_table, table_path
 
 NAME_LIMIT = 100
@@ -162,12 +162,12 @@ def metadata_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metadata_docs")
 
 
-def inspected_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def inspected_metadata(spark: SparkSession, data_dir: str, inspect=inspect_metadata_documents) -> DataFrame:
     """Every document with its strict-JSON inspection, checkpointed."""
     ship_library(spark)
     docs = spread(metadata_docs(spark, data_dir))
     return cut_lineage(docs.select("doc_id", "metadata",
-                                   inspect_metadata_documents(F.col("metadata")).alias("m")))
+                                   inspect(F.col("metadata")).alias("m")))
 
 
 def load_metadata_documents(spark: SparkSession, data_dir: str, table: str | None = None,
@@ -196,7 +196,7 @@ def load_metadata_documents(spark: SparkSession, data_dir: str, table: str | Non
 def metadata_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key paths and value types of the valid object documents, with the
     number of documents in which each occurs."""
-    docs = inspected_metadata(spark, data_dir).where(
+    docs = inspected_metadata(spark, data_dir, profile_metadata_documents).where(
         F.col("m.valid") & (F.col("m.json_type") == "object"))
     paths = docs.select("doc_id", F.explode("m.paths").alias("p"))
     return (paths.groupBy(F.col("p.path").alias("path"), F.col("p.type").alias("type"))

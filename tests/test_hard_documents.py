@@ -3,14 +3,17 @@
 All texts here are made up for the tests.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopkeep.functions.dates import hour_of, invoice_time
 from shopkeep.functions.text import extract_profit, extract_revenue, extract_year
+from shopkeep.plans import loads, reviews
+from shopkeep.plans.csv_datasets import merge_csv_frame
 from shopkeep.plans.loads import exact_value
 from shopkeep.session import ship_library
 from shopkeep.sources.csv_text import parse_files, typed_text
-from shopkeep.sources.json_docs import inspect_metadata_documents, parse_review_documents
+from shopkeep.sources.json_docs import inspect_metadata_documents, load_strict, parse_review_documents
 
 
 def test_unusual_json_leaves_its_neighbours_alone(spark):
@@ -54,3 +57,32 @@ def test_hours_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row[0] == "2025-03-30 01:00:00"
+
+
+@pytest.mark.parametrize("text, problem", [
+    ("[" * 100_000 + "]" * 100_000, None), ('{"a":' * 100_000 + '{"b": 1, "b": 2}' + "}" * 100_000, "repeated_key"),
+    ("[" * 100_000 + "]" * 99_999, "invalid_json"), ("[" * 100_000 + "1,]" + "]" * 99_999, "invalid_json"),
+    ("[" * 100_000 + "NaN" + "]" * 100_000, "invalid_json"), ("[" * 100_000 + "]" * 100_000 + " x", "invalid_json")])
+def test_documents_may_be_nested_to_any_depth(text, problem):
+    assert load_strict(text)[1] == problem
+
+
+def test_very_deep_documents_reach_the_tables(spark, tmp_path):
+    """The documents are made up for the test."""
+    deep = "[" * 20_000 + "]" * 20_000
+    reviews_in = spark.createDataFrame([("a.json", f'[{{"text": "ok", "more": {deep}}}]')], "file_name string, content string")
+    assert [r.records[0].text for r in reviews.parse_reviews(reviews_in).collect()] == ["ok"]
+    spark.createDataFrame([(1, f'{{"source": "s", "more": {deep}}}')], "doc_id long, metadata string").write.parquet(str(tmp_path / "metadata_docs.parquet"))
+    stored = loads.load_metadata_documents(spark, str(tmp_path), location=str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in stored] == [(1, "object", ["more", "source"], "s")]
+
+
+def test_numbers_keep_every_digit(spark, tmp_path):
+    long, text = 123456789012345678901234, '[{"x": %d, "y": 9007199254740993, "z": 1}, {"x": 2, "y": 0.5, "z": -2}]'
+    cells = reviews.read_json_table_of(spark.createDataFrame([("a", text % long)], "file_name string, content string")).collect()
+    assert {(r.column, r.row): (r.value, r.type) for r in cells} == {
+        ("x", "0"): (str(long), "decimal"), ("x", "1"): ("2", "decimal"), ("y", "0"): ("9007199254740993", "double"),
+        ("y", "1"): ("0.5", "double"), ("z", "0"): ("1", "bigint"), ("z", "1"): ("-2", "bigint")}
+    files = spark.createDataFrame([("a.csv", "p,q\n9007199254740993,1\n2.5,0.5\n")], "file_name string, content string")
+    assert {r.type for r in merge_csv_frame(files, str(tmp_path / "m")).collect()} == {"DOUBLE"}
+    assert sorted((r.p, r.q) for r in spark.read.parquet(str(tmp_path / "m")).collect()) == [("2.5", 0.5), ("9007199254740993", 1.0)]
