@@ -2,21 +2,22 @@
 
 Spark's exact ``median``/``percentile`` aggregates keep every distinct value
 of a group in one task's memory, which does not hold for billions of rows.
-Here the value at an exact rank is found in three distributed passes:
-
-1. ``percentile_approx`` (a mergeable quantile sketch, map-side partials)
-   brackets each target rank between two values, together with the count.
-2. One aggregate counts the rows below each bracket and inside it, which
-   proves the bracket holds the target rank.  A bracket that does not is
-   widened to the whole group (never expected, but it keeps results exact).
-3. Only the values inside a bracket (a small fraction of the data, set by
-   ``bracket``) are ranked, each once with its number of rows, so that a value
-   half the rows share is one entry; the target is the value whose rows reach
-   the wanted rank.
+Here the value at an exact rank is closed in on in distributed passes:
+
+1. ``percentile_approx`` (a mergeable quantile sketch, map-side partials) cuts
+   a group's values into a thousand steps.  The steps around each wanted rank
+   are its bounds.
+2. One aggregate counts the values below, on and between the bounds.  A rank
+   that falls on a bound is found.
+3. While more than ``SORTED`` values lie between the bounds, they are cut into
+   steps in turn; each pass leaves a few thousandths of them.
+4. What is left is ranked, each value once with its number of rows, so that a
+   value half the rows share is one entry.
+
+No task ever sorts a share of the column, only up to ``SORTED`` values.
 
 Targets are given as ``(label, p, rank)`` where ``rank`` maps the group's
-count ``n`` (a Column, or an int for an ungrouped column) to the wanted
-1-based rank.
+count ``n`` (a Column, or an int) to the wanted 1-based rank.
 """
 
 from __future__ import annotations
@@ -25,105 +26,72 @@ import math
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SKETCH_ACCURACY = 10_000
-BRACKET = 5e-4
+from shopkeep.session import cut_lineage
+
+STEPS = 1000
+#: Ten times finer than a step, so a rank is never off by one.
+SKETCH_ACCURACY = 10 * STEPS
+#: Different values that one task may sort.
+SORTED = 1_000_000
 
 Target = tuple[str, float, Callable]
 
 
+def _steps(value: Column) -> Column:
+    return F.percentile_approx(value, [i / STEPS for i in range(STEPS + 1)], SKETCH_ACCURACY)
+
+
+def _bounds(steps: Column, rank: Column, size: Column) -> tuple[Column, Column]:
+    """The values a step below and above the one in which ``rank`` of ``size`` values lies."""
+    step = F.floor((rank - 1) * STEPS / size).cast("int")
+    return F.get(steps, F.greatest(step - 1, F.lit(0))), F.get(steps, F.least(step + 2, F.lit(STEPS)))
+
+
 def values_at_ranks(values: DataFrame, value: str, targets: Sequence[Target],
-                    group_cols: Sequence[str] = (), accuracy: int = SKETCH_ACCURACY,
-                    bracket: float = BRACKET, few_groups: bool = False) -> DataFrame:
+                    group_cols: Sequence[str] = (), few_groups: bool = False, sort_up_to: int = SORTED) -> DataFrame:
     """Exact value at each target rank, per group.
 
     ``few_groups`` says that the number of groups is bounded, like the columns
-    of a table; their brackets then go to the rows, not the rows to them.
+    of a table; their bounds then go to the rows, not the rows to them.
 
     Returns ``group_cols..., target, n, value``; groups without non-null
     values give no rows.  Null values are ignored.
     """
-    groups = list(group_cols)
-    vals = values.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    fractions: list[float] = []
-    for _, p, _ in targets:
-        fractions += [max(0.0, p - bracket), min(1.0, p + bracket)]
-    if not groups:
-        return _values_at_ranks_whole(vals, targets, fractions, accuracy)
-    stats = vals.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("_v", fractions, accuracy).alias("_br"))
-    per_target = [
-        F.struct(F.lit(label).alias("target"), rank(F.col("n")).cast("long").alias("k"),
-                 F.col("_br")[2 * i].alias("lo"), F.col("_br")[2 * i + 1].alias("hi"))
-        for i, (label, _, rank) in enumerate(targets)]
-    tgt = stats.select(*groups, "n", F.inline(F.array(*per_target)))
-
-    def brackets(found: DataFrame) -> DataFrame:
-        return F.broadcast(found) if few_groups else found
-
-    checks = vals.join(brackets(tgt), on=groups, how="inner").groupBy(*groups, "target").agg(
-        F.count_if(F.col("_v") < F.col("lo")).alias("below"),
-        F.count_if((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi"))).alias("inside"))
-    tgt = tgt.join(checks, on=groups + ["target"], how="left")
-    fits = (F.col("below") < F.col("k")) & (F.col("below") + F.col("inside") >= F.col("k"))
-    tgt = tgt.select(
-        *groups, "target", "n", "k",
-        F.when(fits, F.col("lo")).alias("lo"),
-        F.when(fits, F.col("hi")).alias("hi"),
-        F.when(fits, F.col("below")).otherwise(F.lit(0)).alias("below"))
-
-    cand = vals.join(brackets(tgt), on=groups, how="inner")
-    cand = cand.where((F.col("lo").isNull() | (F.col("_v") >= F.col("lo")))
-                      & (F.col("hi").isNull() | (F.col("_v") <= F.col("hi"))))
-    counted = cand.groupBy(*groups, "target", "n", "k", "below", "_v").agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy(*groups, "target").orderBy("_v")
-    picked = (counted.withColumn("_last", F.sum("_rows").over(w) + F.col("below"))
-              .where((F.col("_last") >= F.col("k")) & (F.col("_last") - F.col("_rows") < F.col("k"))))
-    return picked.select(*groups, "target", "n", F.col("_v").alias("value"))
-
-
-def _values_at_ranks_whole(vals: DataFrame, targets: Sequence[Target], fractions: list[float],
-                           accuracy: int) -> DataFrame:
-    """The ungrouped case: the few brackets are one-row statistics, so they
-    come back to the driver as literals and no join is needed."""
-    spark = vals.sparkSession
-    stats = vals.agg(F.count(F.lit(1)).alias("n"),
-                     F.percentile_approx("_v", fractions, accuracy).alias("br")).first()
-    n = stats["n"]
-    if not n:
-        return spark.createDataFrame([], "target string, n long, value double")
-    plan = []
-    for i, (label, _, rank) in enumerate(targets):
-        plan.append([label, int(rank(n)), stats["br"][2 * i], stats["br"][2 * i + 1]])
-    counts = vals.agg(*[F.count_if(F.col("_v") < F.lit(lo)).alias(f"b{i}")
-                        for i, (_, _, lo, _) in enumerate(plan)],
-                      *[F.count_if(F.col("_v").between(F.lit(lo), F.lit(hi))).alias(f"i{i}")
-                        for i, (_, _, lo, hi) in enumerate(plan)]).first()
-    for i, item in enumerate(plan):
-        below, inside, k = counts[f"b{i}"], counts[f"i{i}"], item[1]
-        if below < k <= below + inside:
-            item.append(below)
-        else:
-            item[2], item[3] = None, None
-            item.append(0)
-    member = F.array(*[
-        F.when((F.lit(lo).isNull() | (F.col("_v") >= F.lit(lo)))
-               & (F.lit(hi).isNull() | (F.col("_v") <= F.lit(hi))), F.lit(i))
-        for i, (_, _, lo, hi, _) in enumerate(plan)])
-    cand = vals.select("_v", F.explode(F.filter(member, lambda x: x.isNotNull())).alias("_t"))
-    counted = cand.groupBy("_t", "_v").agg(F.count(F.lit(1)).alias("_rows"))
-    w = Window.partitionBy("_t").orderBy("_v")
-    below = F.array(*[F.lit(item[4]).cast("long") for item in plan])
-    ks = F.array(*[F.lit(item[1]).cast("long") for item in plan])
-    labels = F.array(*[F.lit(item[0]) for item in plan])
-    k = F.element_at(ks, F.col("_t") + 1)
-    picked = (counted.withColumn("_last", F.sum("_rows").over(w) + F.element_at(below, F.col("_t") + 1))
-              .where((F.col("_last") >= k) & (F.col("_last") - F.col("_rows") < k)))
-    return picked.select(F.element_at(labels, F.col("_t") + 1).alias("target"),
-                         F.lit(n).cast("long").alias("n"), F.col("_v").alias("value"))
+    groups = list(group_cols) or ["_all"]
+    given = values if group_cols else values.withColumn("_all", F.lit(0))
+    vals = given.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    v, lo, hi, k = (F.col(name) for name in ("_v", "lo", "hi", "k"))
+    ranked = [*groups, "target", "n", "k"]
+
+    def with_bounds(bounds: DataFrame) -> DataFrame:
+        return vals.join(F.broadcast(bounds) if few_groups or not group_cols else bounds, groups)
+
+    stats = vals.groupBy(*groups).agg(F.count("*").alias("n"), _steps(v).alias("steps"))
+    wanted = F.array(*[F.struct(F.lit(label).alias("target"), rank(F.col("n")).cast("long").alias("k")) for label, _, rank in targets])
+    low, high = _bounds(F.col("steps"), k, F.col("n"))
+    bounds = stats.select(*groups, "n", "steps", F.inline(wanted)).select(*ranked, low.alias("lo"), high.alias("hi"))
+    while True:
+        counted = with_bounds(bounds).groupBy(*ranked, "lo", "hi").agg(
+            F.count_if(v < lo).alias("below"), F.count_if(v == lo).alias("at_lo"), F.count_if((v > lo) & (v < hi)).alias("between"))
+        inside = F.col("below") + F.col("at_lo")
+        on_lo, on_hi = k <= inside, k > inside + F.col("between")
+        bounds = cut_lineage(counted.select(
+            *ranked, F.when(on_hi, hi).otherwise(lo).alias("lo"), F.when(on_lo, lo).otherwise(hi).alias("hi"),
+            F.when(on_hi, inside + F.col("between")).otherwise(F.col("below")).alias("below"), inside.alias("inside"), "between"))
+        is_wide = (lo < hi) & (F.col("between") > sort_up_to)
+        if bounds.where(is_wide).isEmpty():
+            break
+        low, high = _bounds(F.col("steps"), k - F.col("inside"), F.col("between"))
+        cut = with_bounds(bounds.where(is_wide)).where((v > lo) & (v < hi)).groupBy(*ranked, "inside", "between").agg(_steps(v).alias("steps"))
+        bounds = bounds.where(~is_wide).select(*ranked, "lo", "hi").union(cut.select(*ranked, low, high))
+
+    left = with_bounds(bounds).where((v >= lo) & (v <= hi)).groupBy(*ranked, "below", "_v").agg(F.count("*").alias("_rows"))
+    last = F.sum("_rows").over(Window.partitionBy(*groups, "target").orderBy("_v")) + F.col("below")
+    picked = left.withColumn("_last", last).where((F.col("_last") >= k) & (F.col("_last") - F.col("_rows") < k))
+    return picked.select(*group_cols, "target", "n", v.alias("value"))
 
 
 def lower_middle(n):

@@ -46,3 +46,20 @@ def test_nearest_rank_quantiles(spark, xs):
     for p in probs:
         k = max(1, math.ceil(round(p * len(s), 9)))
         assert got[str(p)] == s[k - 1]
+
+
+def test_ranks_are_exact_however_many_passes_they_take(spark):
+    rnd = random.Random(8)
+    shapes = {"even": lambda: rnd.random(), "ties": lambda: rnd.choice([1.0, 1.0, 1.0, 2.0, rnd.random()]),
+              "wide": lambda: rnd.choice([-1, 1]) * 10.0 ** rnd.randint(-300, 300), "few": lambda: float(rnd.randint(0, 3)),
+              "ends": lambda: rnd.choice([-math.inf, math.inf, 0.0, 5e-324])}
+    rows = [(name, draw()) for name, draw in shapes.items() for _ in range(6000)]
+    targets = [(str(p), p, nearest_rank(p)) for p in (0.0001, 0.25, 0.5, 0.7501, 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    want = {(name, label): sorted(v for g, v in rows if g == name)[rank(6000) - 1] for name in shapes for label, _, rank in targets}
+    for few in (True, False):
+        got = values_at_ranks(df, "v", targets, ["g"], few_groups=few, sort_up_to=3)
+        assert {(r.g, r.target): r.value for r in got.collect()} == want
+    whole = sorted(v for _, v in rows)
+    got = values_at_ranks(df, "v", targets, sort_up_to=3)
+    assert {r.target: r.value for r in got.collect()} == {label: whole[rank(len(rows)) - 1] for label, _, rank in targets}
