@@ -30,8 +30,8 @@ from shopkeep.session import ship_library
 TOKENIZER = "byte_bpe_50k.json"
 #: Characters that are read, and bytes of one word that are merged, at a time.
 BLOCK, WINDOW = 1 << 16, 1 << 12
-#: Words whose tokens a worker remembers.
-KNOWN_WORDS = 1 << 18
+#: Words whose tokens a worker remembers; up to as many earlier ones are kept as well.
+KNOWN_WORDS = 1 << 17
 
 _SPACE, _CLASSES = r"\p{White_Space}", (r"\p{L}", r"\p{N}", r"[^\p{White_Space}\p{L}\p{N}]")
 #: The parts of a text that are merged by themselves.
