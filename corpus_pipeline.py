@@ -5,6 +5,11 @@ count nor compare them.  Lines that many documents share are dropped next;
 what then remains of pages that differed only in such lines is found as near
 duplicates.  Documents that repeat benchmark passages go, and the rest is
 mixed to the wanted share of each source.
+
+Null, empty and very short texts fail the quality rules and go with them.  A
+missing language or source is a value like any other.  Repeated rows are near
+duplicates of each other.  A document whose lines all stand in others as well
+stays with an empty text.  An empty table gives an empty corpus.
 """
 
 from __future__ import annotations
