@@ -76,8 +76,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales kept current as lines arrive; late lines update their day.
 
-    The aggregate runs in complete mode (its state is one row per day, a
-    bounded table) and each batch replaces the stored result.
+    Each day is a partition of the stored result.  A batch hands over only the
+    days that its lines changed and rewrites those, which it would do again
+    in the same way if it were stopped and repeated.
     """
     base = job_dir(spark, "streaming_daily_sales", table_path(data_dir, "invoice_lines"))
     lines = invoice_stream(spark, data_dir)
@@ -87,12 +88,13 @@ def streaming_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                                  F.count(F.lit(1)).alias("lines")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{base}/daily_sales")
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(f"{base}/sales_by_day"))
 
-    run_to_end(daily.writeStream.outputMode("complete").foreachBatch(write)
-               .option("checkpointLocation", f"{base}/checkpoint")
+    run_to_end(daily.writeStream.outputMode("update").foreachBatch(write)
+               .option("checkpointLocation", f"{base}/sales_by_day_checkpoint")
                .trigger(availableNow=True).start())
-    return _read_or_empty(spark, f"{base}/daily_sales", "day date, sales double, lines bigint")
+    return _read_or_empty(spark, f"{base}/sales_by_day", "day date, sales double, lines bigint").select("day", "sales", "lines")
 
 
 def streaming_hourly_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
