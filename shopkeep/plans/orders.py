@@ -98,8 +98,7 @@ def clean_order_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     cleaned = profile.fill_gaps(distinct, string_fill=string_fill)
     out = out_dir or job_dir(spark, "clean_order_export", table_path(data_dir, "order_exports"))
     publish(cleaned, f"{out}/cleaned_order_exports.csv", "csv")
-    publish(cleaned, f"{out}/cleaned_order_exports.parquet", "parquet")
-    return spark.read.parquet(f"{out}/cleaned_order_exports.parquet")
+    return spark.read.parquet(publish(cleaned, f"{out}/cleaned_order_exports.parquet", "parquet"))
 
 
 def cleaned_export_frame(spark: SparkSession, data_dir: str) -> DataFrame:

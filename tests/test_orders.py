@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.operators import profile
 from shopkeep.plans import orders
+from shopkeep.sinks.publish import published_path
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
@@ -58,7 +59,7 @@ def test_clean_order_export_fills_with_exact_medians(spark, data_root, tmp_dir):
     unknown = cleaned.where(F.col("coupon") == "Unknown").count()
     assert unknown == duck_rows("SELECT count(*) FROM (SELECT DISTINCT * FROM order_exports) "
                                 "WHERE coupon IS NULL", d)[0][0]
-    back = spark.read.option("header", True).csv(f"{tmp_dir}/cleaned_order_exports.csv")
+    back = spark.read.option("header", True).csv(published_path(spark, f"{tmp_dir}/cleaned_order_exports.csv"))
     assert back.count() == cleaned.count()
 
 
