@@ -28,6 +28,8 @@ from shopkeep.sources.json_docs import inspect_metadata_documents, profile_metad
 from shopkeep.sources.tables import read_table, table_path
 
 NAME_LIMIT = 100
+#: Different ids up to which a load goes to every task that reads the stored ones (16 MB).
+SMALL_LOAD = 1_000_000
 VALUE_TYPE = "decimal(38,18)"
 # A plain decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent; no grouping commas or spaces.
@@ -65,6 +67,19 @@ def bad_value(value: Column) -> Column:
     return (value != "") & exact_value(value).isNull()
 
 
+def ids_in_use(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
+    """The different ids of ``rows`` that ``stored_ids`` has too.
+
+    The stored table is read only between the smallest and the largest new id,
+    which its file statistics narrow down: fresh serial ids read next to
+    nothing.  Unless the load is large, the stored rows are not shuffled.
+    """
+    new = cut_lineage(rows.where(F.col("id").isNotNull()).select("id").distinct())
+    found = new.agg(F.count("id").alias("ids"), F.min("id").alias("low"), F.max("id").alias("high")).first()
+    near = stored_ids.select("id").where(F.col("id").between(F.lit(found["low"]), F.lit(found["high"])))
+    return near.join(F.broadcast(new) if found["ids"] <= SMALL_LOAD else new, "id", "left_semi").distinct()
+
+
 def rule_checks(rows: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
     """Distinct rows with their copy count and one flag per rule."""
     distinct = rows.groupBy("id", "name", "value").agg(F.count(F.lit(1)).alias("copies"))
@@ -72,7 +87,7 @@ def rule_checks(rows: DataFrame, stored_ids: DataFrame | None = None) -> DataFra
     checked = (distinct.join(per_id, distinct["id"].eqNullSafe(per_id["_id"]), "left")
                .drop("_id"))
     if stored_ids is not None:
-        known = stored_ids.select(F.col("id").alias("_sid")).distinct().withColumn("_stored", F.lit(True))
+        known = ids_in_use(rows, stored_ids).select(F.col("id").alias("_sid"), F.lit(True).alias("_stored"))
         checked = checked.join(known, checked["id"] == known["_sid"], "left").drop("_sid")
     else:
         checked = checked.withColumn("_stored", F.lit(False))
