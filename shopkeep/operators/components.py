@@ -8,8 +8,9 @@ logarithm of its length.  There is no limit on rounds: the loop ends when the
 edges no longer change.
 
 A hub with millions of neighbours is one key of a partial aggregation and of
-a join that adaptive execution can split; its neighbours are never paired
-with each other.  Edges are checkpointed every round, so lineage stays short
+a join; its neighbours are never paired with each other.  Adaptive execution can
+split that join because the aggregate is checkpointed first: joined directly, it
+would hold the edges in its own partitioning.  Edges are checkpointed every round, so lineage stays short
 and a lost executor recomputes one round only.
 """
 
@@ -24,14 +25,14 @@ from shopkeep.session import cut_lineage
 def _larger_to_smallest(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    lowest = both.groupBy("u").agg(F.min("v").alias("low"))
+    lowest = cut_lineage(both.groupBy("u").agg(F.min("v").alias("low")))
     return (both.where("v > u").join(lowest, "u")
             .select(F.col("v").alias("u"), F.least("u", "low").alias("v")))
 
 
 def _smaller_to_smallest(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
+    lowest = cut_lineage(edges.groupBy("u").agg(F.min("v").alias("low")))
     moved = edges.join(lowest, "u").where("v > low").select(F.col("v").alias("u"),
                                                             F.col("low").alias("v"))
     return moved.union(lowest.select("u", F.col("low").alias("v"))).distinct()
@@ -66,7 +67,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     edges = cut_lineage(edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
                         .where(F.col("l").isNotNull() & F.col("r").isNotNull()).distinct())
-    lowest = edges.groupBy("r").agg(F.min("l").alias("low"))
+    lowest = cut_lineage(edges.groupBy("r").agg(F.min("l").alias("low")))
     found = linked_components(edges.join(lowest, "r"), "l", "low")
     return (edges.select("l").distinct().join(found, F.col("l") == F.col("node"), "left")
             .select(F.col("l").alias(left), F.coalesce("component", "l").alias("component")))
