@@ -204,7 +204,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     values = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     groups = linked_components(near_fingerprints(values.select("fp"), max_bits), "a", "b")
     named = values.join(groups, values.fp == groups.node, "left").select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    first = cut_lineage(named.groupBy("component").agg(F.min("first_id").alias("component_id")))  # so that the join can split
     named = cut_lineage(named.join(first, "component").select("fp", "component_id"))
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
 

@@ -225,8 +225,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
     records = cut_lineage(read_archives(spark, path).select(
         "page_id", "record_type", "payload_digest", F.length("payload").cast("long").alias("payload_bytes")))
-    stored = (records.where("record_type = 'response'").groupBy(F.col("payload_digest").alias("digest"))
-              .agg(F.max("page_id").alias("holder"), F.max("payload_bytes").alias("size")))
+    # Checkpointed, so that the join can split a payload that very many pages share.
+    stored = cut_lineage(records.where("record_type = 'response'").groupBy(F.col("payload_digest").alias("digest"))
+                         .agg(F.max("page_id").alias("holder"), F.max("payload_bytes").alias("size")))
     revisits = records.where("record_type = 'revisit'").join(stored, F.col("payload_digest") == F.col("digest"), "left")
     return (records.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long"))
             .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
