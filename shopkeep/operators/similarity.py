@@ -35,9 +35,24 @@ def word_shingles(text: Column, size: int = 3) -> Column:
 
 def similar_pairs(docs: DataFrame, id_col: str, shingles_col: str, threshold: float,
                   bands: int = BANDS, rows: int = ROWS, seed: int = 5) -> DataFrame:
-    """``id_a < id_b`` with exact Jaccard similarity at least ``threshold``."""
-    base = cut_lineage(docs.select(F.col(id_col).alias("id"), F.col(shingles_col).alias("sh"))
-                       .where(F.size("sh") > 0))
+    """``id_a < id_b`` with exact Jaccard similarity at least ``threshold``.
+
+    Equal texts are compared with others as one; their ids are paired once, at the end.
+    """
+    ids = cut_lineage(docs.select(F.col(id_col).alias("id"), F.col(shingles_col).alias("sh"))
+                      .where(F.size("sh") > 0).withColumn("text", F.sha2(F.to_json("sh"), 256)))
+    owners = ids.select("id", "text").distinct()
+    near = _similar_texts(cut_lineage(ids.groupBy(F.col("text").alias("id")).agg(F.first("sh").alias("sh"))),
+                          threshold, bands, rows, seed)
+    one, other = (owners.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}")) for name in ("x", "y"))
+    across = near.join(one, F.col("id_a") == F.col("text_x")).join(other, F.col("id_b") == F.col("text_y"))
+    equal = one.join(other, (F.col("text_x") == F.col("text_y")) & (F.col("x") < F.col("y"))).withColumn("similarity", F.lit(1.0))
+    return across.where("x != y").select("x", "y", "similarity").union(equal.select("x", "y", "similarity")).select(
+        F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity")
+
+
+def _similar_texts(base: DataFrame, threshold: float, bands: int, rows: int, seed: int) -> DataFrame:
+    """The pairs of ``similar_pairs`` for texts ``id, sh`` that all differ."""
     tf = HashingTF(inputCol="sh", outputCol="v", numFeatures=1 << 24, binary=True).transform(base)
     lsh = MinHashLSH(inputCol="v", outputCol="h", numHashTables=bands * rows, seed=seed).fit(tf)
     hashed = lsh.transform(tf).select(

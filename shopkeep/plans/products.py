@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.dates import invoice_time
 from shopkeep.functions.money import is_cancellation
+from shopkeep.functions.text import normalize_whitespace
 from shopkeep.operators.components import connected_components
 from shopkeep.operators.cooccurrence import pair_counts
 from shopkeep.plans.landing_csv import csv_files
 from shopkeep.plans.sales import top_k
 from shopkeep.session import cut_lineage
-from shopkeep.sources.csv_text import INTEGER_TEXT, parse_files, records_with
+from shopkeep.sources.csv_text import DECIMAL_TEXT, INTEGER_TEXT, parse_files, records_with
 from shopkeep.sources.tables import invoice_lines
 
 
@@ -143,6 +144,37 @@ def stock_days_left(spark: SparkSession, data_dir: str, days: int = 90) -> DataF
                          F.when(F.col("sold") > 0, F.col("on_hand") / (F.col("sold") / days)).alias("days_left"))
 
 
+def sold_names(lines: DataFrame) -> DataFrame:
+    """Per upper-case stock code, the description on most lines that sold something, and the total quantity."""
+    spelled = lines.groupBy("StockCode", "Description").agg(F.count_if(F.col("Quantity") > 0).alias("n"), F.sum("Quantity").alias("quantity"))
+    text = F.nullif(normalize_whitespace("Description"), F.lit(""))
+    named = spelled.groupBy(F.upper("StockCode").alias("stock_code"), text.alias("name")).agg(F.sum("n").alias("n"), F.sum("quantity").alias("quantity"))
+    best = F.when((F.col("n") > 0) & F.col("name").isNotNull(), F.struct((-F.col("n")).alias("rank"), "name"))
+    return named.groupBy("stock_code").agg(F.min(best)["name"].alias("sold_name"), F.sum("quantity").cast("bigint").alias("quantity"))
+
+
+def listed_products(files: DataFrame) -> DataFrame:
+    """Per upper-case stock code, the latest description, price and category that the product files give."""
+    records = records_with(parse_files(files), ["stock_code", "description", "unit_price", "category"])
+    values = {"listed_name": F.nullif(normalize_whitespace("description"), F.lit("")), "category": F.col("category"),
+              "list_price": F.when(F.col("unit_price").rlike(DECIMAL_TEXT), F.col("unit_price").try_cast("double"))}
+    latest = [F.max(F.when(value.isNotNull(), F.struct("file_name", "row", value.alias("value"))))["value"].alias(name)
+              for name, value in values.items()]
+    return records.where("stock_code IS NOT NULL").groupBy(F.upper("stock_code").alias("stock_code")).agg(*latest)
+
+
+def product_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name, category, list price and total quantity for each product sold or listed.
+
+    Codes that differ only by case are one product.  Its name is the one most
+    used in sales (the smallest of equally common ones), else the latest in the
+    product files, from which price and category come too.
+    """
+    both = sold_names(invoice_lines(spark, data_dir)).join(listed_products(csv_files(spark, data_dir)), "stock_code", "full")
+    return both.select("stock_code", F.coalesce("sold_name", "listed_name").alias("name"), "category", "list_price",
+                       F.coalesce("quantity", F.lit(0)).alias("quantity"))
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 PRODUCT_RETURNS_SQL = """
