@@ -2,6 +2,7 @@
 
 import pandas as pd
 
+from shopkeep.sources.csv_text import parse_csv_documents
 from shopkeep.sources.json_docs import inspect_metadata_documents, parse_review_documents
 from shopkeep.sources.slices import SLICE_CHARS, document_slices
 
@@ -16,7 +17,7 @@ def test_slices_keep_every_text_in_order():
 def test_no_parser_holds_a_whole_batch_of_parsed_documents():
     """Made-up documents, each over half a slice."""
     long = "x" * (SLICE_CHARS // 2 + 1)
-    for parse, text in ((parse_review_documents, f'{{"text": "{long}"}}'),
+    for parse, text in ((parse_csv_documents, f"a,b\n1,{long}\n"), (parse_review_documents, f'{{"text": "{long}"}}'),
                         (inspect_metadata_documents, f'{{"source": "{long}"}}')):
         found = list(parse.func(iter([pd.Series([text] * 3)])))
         assert [len(part) for part in found] == [1, 1, 1]
