@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.llm.labelled import TRAINING_DOCS, held_out, scored, training_rows, word_lists
+from shopkeep.llm.labelled import STARTING_DOCS, held_out, learn_in_tasks, scored, starting_rows, training_labels
 from shopkeep.llm.texts import documents, keep_columns
 
 BUCKETS = 1 << 20
@@ -64,10 +64,15 @@ class LeaderRegression:
 
     def fit(self, docs: list[np.ndarray], labels: np.ndarray, seed: int = 7) -> LeaderRegression:
         """Learn from documents in random order; both labels weigh the same in total."""
-        rng, rows = np.random.default_rng(seed), [_sparse(doc) for doc in docs]
-        share = np.clip(labels.mean(), 1e-3, 1 - 1e-3) if len(labels) else 0.5
+        self._learn(docs, labels, labels.mean() if len(labels) else 0.5, EPOCHS, seed)
+        self.weights = self._solve(slice(None)).astype(np.float32)
+        return self
+
+    def _learn(self, docs: list[np.ndarray], labels: np.ndarray, share: float, epochs: int, seed: int = 7) -> None:
+        """Move the sums by each document; ``share`` is that of label 1 among all documents."""
+        rng, rows, share = np.random.default_rng(seed), [_sparse(doc) for doc in docs], np.clip(share, 1e-3, 1 - 1e-3)
         weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
-        for _ in range(EPOCHS):
+        for _ in range(epochs):
             for i in rng.permutation(len(rows)):
                 buckets, values = rows[i]
                 weights = self._solve(buckets)
@@ -75,6 +80,17 @@ class LeaderRegression:
                 rate = (np.sqrt(self.squares[buckets] + slope ** 2) - np.sqrt(self.squares[buckets])) / ALPHA
                 self.leaning[buckets] += slope - rate * weights
                 self.squares[buckets] += slope ** 2
+
+    def fit_more(self, docs: DataFrame, chosen: DataFrame, share: float) -> LeaderRegression:
+        """Go on learning inside Spark tasks, from all documents that ``chosen`` labels."""
+        def learn(state: np.ndarray, batch: list[bytes], labels: np.ndarray) -> None:
+            model = LeaderRegression.__new__(LeaderRegression)
+            model.leaning, model.squares = state[:, 0], state[:, 1]
+            model._learn([hashed_ngrams(text) for text in batch], labels, share, 1)
+
+        state = np.stack((self.leaning, self.squares), 1, dtype=np.float32)
+        # One round, after which only n-grams with a weight matter.
+        self.leaning, self.squares = learn_in_tasks(docs, chosen, state, learn, 1, F.abs("c0") > L1).T
         self.weights = self._solve(slice(None)).astype(np.float32)
         return self
 
@@ -106,10 +122,14 @@ def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> LeaderRegression:
-    """Learn ``labels.quality`` from up to ``limit`` documents that are not held out."""
-    rows = training_rows(docs, labels, "quality", word_lists(hashed_ngrams, docs)(F.col("text")), limit)
-    return LeaderRegression().fit([np.asarray(found) for found in rows["features"]], rows["label"].to_numpy())
+def train_quality(docs: DataFrame, labels: DataFrame, start: int = STARTING_DOCS) -> LeaderRegression:
+    """Learn ``labels.quality`` from all documents that are not held out, up to ``start`` of them on the driver."""
+    first, others = training_labels(labels, "quality", start, 2)
+    rows = starting_rows(docs, first, hashed_ngrams)
+    model = LeaderRegression().fit(list(rows["features"]), rows["label"].to_numpy())
+    del rows  # its memory is needed
+    share = others.agg(F.avg("label")).first()[0]
+    return model if share is None else model.fit_more(docs, others, share)
 
 
 def score_quality(docs: DataFrame, model: LeaderRegression, text: str = "text") -> DataFrame:

@@ -3,21 +3,24 @@
 Words are hashed to embeddings.  Filters of several widths slide over them,
 and the strongest response of each filter anywhere in the text goes into a
 logistic output, so one insult in a long text counts as much as in a short
-one.  The model is trained with numpy on a bounded sample of labelled
-documents and scores all texts inside Spark tasks.
+one.  The model starts from a bounded number of labelled documents, learns
+from all others inside Spark tasks, and scores all texts there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopkeep.llm.labelled import TRAINING_DOCS, held_out, scored, training_rows, word_lists
+from shopkeep.llm.labelled import STARTING_DOCS, held_out, labelled_texts, learn_in_tasks, scored, starting_rows, training_labels
 from shopkeep.llm.texts import documents, keep_columns
+from shopkeep.session import brief_shuffles
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -28,6 +31,10 @@ PARTS = 1 + len(STEMS)
 WIDTHS = (1, 2, 3)
 FILTERS = 8
 EPOCHS = 12
+#: Times that a task goes through its documents in the round they belong to.
+PASSES = 2
+#: Size of the embeddings of words that the first documents lack, next to those of the others.
+NEW = 0.1
 BATCH = 32
 RATE = 0.02
 #: Training documents that must hold a word for the model to know it.
@@ -48,7 +55,7 @@ def hashed_words(text: bytes) -> np.ndarray:
     """
     words = text.lower().translate(_PUNCTUATION).split()
     if not words:
-        return np.zeros(0, np.int32)
+        return np.zeros(0, np.uint16)
     lengths = np.fromiter(map(len, words), np.uint64, len(words))
     joined = b" ".join(words) + bytes(8)
     starts = (np.cumsum(lengths + np.uint64(1)) - lengths - np.uint64(1)).astype(np.int64)
@@ -57,7 +64,7 @@ def hashed_words(text: bytes) -> np.ndarray:
     for size in STEMS:
         bits = np.minimum(lengths, np.uint64(size)) * np.uint64(8)
         hashes.append((heads & ((np.uint64(1) << bits) - np.uint64(1))) * np.uint64(0x9E3779B97F4A7C15 - 2 * size) >> np.uint64(20))
-    return (np.stack(hashes, 1).ravel() % np.uint64(BUCKETS - 1) + np.uint64(1)).astype(np.int32)
+    return (np.stack(hashes, 1).ravel() % np.uint64(BUCKETS - 1) + np.uint64(1)).astype(np.uint16)
 
 
 def _joined(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,23 +102,57 @@ class ConvolutionalClassifier:
         """
         seen = np.bincount(np.concatenate([np.unique(doc) for doc in docs] or [np.zeros(0, int)]), minlength=BUCKETS)
         self.embeddings[seen < KNOWN_IN] = 0
-        docs = [np.where(seen[doc] < KNOWN_IN, 0, doc).reshape(-1, PARTS) for doc in docs]
+        self.sums = [np.full_like(p, 1e-6) for p in self._parameters()]
         if len(set(labels.tolist())) < 2:  # nothing to tell apart
             self.output[:] = 0
             self.offset[:] = 4.0 * (2 * labels.mean() - 1) if len(labels) else 0.0
             return self
-        rng, weight = np.random.default_rng(seed), np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-        sums = [np.full_like(p, 1e-6) for p in self._parameters()]
-        for _ in range(EPOCHS):
+        self._learn([np.where(seen[doc] < KNOWN_IN, 0, doc) for doc in docs], labels, labels.mean(), EPOCHS, seed)
+        return self
+
+    def _learn(self, docs: list[np.ndarray], labels: np.ndarray, share: float, epochs: int, seed: int = 7) -> None:
+        """Take steps over batches of documents; ``share`` is that of toxic ones among all."""
+        docs, rng = [doc.reshape(-1, PARTS) for doc in docs], np.random.default_rng(seed)
+        weight = np.where(labels == 1, 0.5 / share if share else 0, 0.5 / (1 - share) if share < 1 else 0)
+        for _ in range(epochs):
             order = rng.permutation(len(docs))
             for at in range(0, len(order), BATCH):
                 batch = order[at:at + BATCH]
                 steps = self._gradients([docs[i] for i in batch], labels[batch], weight[batch])
-                for parameter, total, (rows, step) in zip(self._parameters(), sums, steps):
+                for parameter, total, (rows, step) in zip(self._parameters(), self.sums, steps):
                     total[rows] += step * step
                     parameter[rows] -= RATE * step / np.sqrt(total[rows])
+
+    def fit_more(self, docs: DataFrame, chosen: DataFrame, share: float) -> ConvolutionalClassifier:
+        """Go on learning inside Spark tasks, from all documents that ``chosen`` labels."""
+        def learn(state: np.ndarray, batch: list[bytes], labels: np.ndarray) -> None:
+            model = ConvolutionalClassifier.untrained()
+            model._set_state(state)
+            known = model.embeddings.any(1)
+            model._learn([np.where(known[doc], doc, 0) for doc in map(hashed_words, batch)], labels, share, PASSES)
+            state[:] = model._state()
+
+        new = (_documents_per_bucket(docs) >= KNOWN_IN) & ~self.embeddings.any(1)
+        self.embeddings[new] = self.untrained().embeddings[new] * NEW
+        self._set_state(learn_in_tasks(docs, chosen, self._state(), learn))
         return self
 
+    def _state(self) -> np.ndarray:
+        """All parameters and their sums of squared steps, one embedding's length of each to a row."""
+        def rows(arrays: list[np.ndarray]) -> np.ndarray:
+            flat = np.concatenate([array.ravel() for array in arrays])
+            return np.pad(flat, (0, -len(flat) % DIMENSIONS)).reshape(-1, DIMENSIONS)
+
+        return np.hstack((rows(self._parameters()), rows(self.sums)))
+
+    def _set_state(self, state: np.ndarray) -> None:
+        self.sums = [np.empty_like(p) for p in self._parameters()]
+        for arrays, flat in ((self._parameters(), state[:, :DIMENSIONS].ravel()), (self.sums, state[:, DIMENSIONS:].ravel())):
+            at = 0
+            for array in arrays:
+                array[...] = flat[at:at + array.size].reshape(array.shape)
+                at += array.size
+
     def _parameters(self) -> list[np.ndarray]:
         return [self.embeddings, *self.filters, *self.biases, self.output, self.offset]
 
@@ -181,20 +222,23 @@ class ConvolutionalClassifier:
             scores.append(np.maximum(best + bias, 0) @ self.output + self.offset[0])
         return _logistic(np.array(scores, np.float64))
 
-    def calibrate(self, scores: np.ndarray, labels: np.ndarray, languages: list) -> None:
-        """Choose each language's threshold where it makes the fewest errors."""
+    def calibrate(self, scores: np.ndarray, counts: np.ndarray, languages: list) -> None:
+        """Choose each language's threshold where it makes the fewest errors.
+
+        ``counts`` has the number of harmless and of toxic documents for each score.
+        """
         def best(of: np.ndarray) -> float:
             order = np.argsort(scores[of], kind="stable")
-            ranked, toxic = scores[of][order], labels[of][order]
-            missed, false = np.r_[0, np.cumsum(toxic)], np.r_[(1 - toxic)[::-1].cumsum()[::-1], 0]
+            ranked, (harmless, toxic) = scores[of][order], counts[of][order].T
+            missed, false = np.r_[0, np.cumsum(toxic)], np.r_[harmless[::-1].cumsum()[::-1], 0]
             cut = int((missed + false).argmin())
             return float(np.r_[0.0, ranked, 1.0][cut:cut + 2].mean())
 
         everything = np.arange(len(scores))
-        self.thresholds = {None: best(everything) if len(set(labels.tolist())) > 1 else 0.5}
+        self.thresholds = {None: best(everything) if counts.sum(0).all() else 0.5}
         for language in sorted({value for value in languages if value is not None}):
             of = np.array([i for i in everything if languages[i] == language])
-            if len(of) >= ENOUGH and 0 < labels[of].sum() < len(of):
+            if counts[of].sum() >= ENOUGH and counts[of].sum(0).all():
                 self.thresholds[language] = best(of)
 
 
@@ -202,14 +246,49 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> ConvolutionalClassifier:
-    """Learn ``labels.toxic`` from up to ``limit`` documents, a tenth of them for the thresholds only."""
-    rows = training_rows(docs, labels, "toxic", word_lists(hashed_words, docs)(F.col("text")), limit, ("lang",))
-    words, marks = [np.asarray(w, np.int32) for w in rows["features"]], rows["label"].to_numpy()
+def _documents_per_bucket(docs: DataFrame) -> np.ndarray:
+    """In how many of all documents each bucket occurs."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                seen[hashed_words(text)] += 1  # once, however often the text repeats it
+        yield pd.DataFrame({"bucket": np.flatnonzero(seen), "documents": seen[seen > 0]})
+
+    texts = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    counts = texts.mapInPandas(count, "bucket long, documents long")
+    with brief_shuffles(docs.sparkSession):
+        found = counts.groupBy("bucket").agg(F.sum("documents").alias("documents")).toPandas()
+    return np.bincount(found["bucket"], found["documents"], BUCKETS).astype(np.int64)
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, start: int = STARTING_DOCS) -> ConvolutionalClassifier:
+    """Learn ``labels.toxic`` from all documents that are not held out, a tenth of them for the thresholds only.
+
+    The first ``start`` documents teach the model on the driver, all others in tasks.
+    """
+    first, others = training_labels(labels, "toxic", start)
+    tenth = F.pmod(F.xxhash64(F.lit(4), "__id"), F.lit(10)) == 0
+    share = others.where(~tenth).agg(F.avg("label")).first()[0]
+    rows = starting_rows(docs, first, hashed_words, ("lang",))
+    words, marks = list(rows["features"]), rows["label"].to_numpy()
     languages = [None if value is None or value != value else value for value in rows["lang"]]
     check = np.random.default_rng(1).random(len(words)) < 0.1
     model = ConvolutionalClassifier.untrained().fit([w for w, c in zip(words, check) if not c], marks[~check])
-    model.calibrate(model.score_words([w for w, c in zip(words, check) if c]), marks[check], [x for x, c in zip(languages, check) if c])
+    if share is not None:
+        model.fit_more(docs, others.where(~tenth), share)
+    model.sums = []  # only training needs them
+    scores, counts = model.score_words([w for w, c in zip(words, check) if c]), np.stack((marks == 0, marks == 1), 1)[check].astype(int)
+    languages = [x for x, c in zip(languages, check) if c]
+    more = (labelled_texts(docs, others.where(tenth), ("lang",))
+            .select("lang", "label", F.round(scored(model.score)(F.col("text")), 3).alias("score")).groupBy("lang", "score")
+            .agg(F.count_if(F.col("label") == 0).alias("harmless"), F.count_if(F.col("label") == 1).alias("toxic"))
+            .orderBy("lang", "score").collect())
+    if more:
+        scores = np.r_[scores, [r.score for r in more]]
+        counts = np.concatenate((counts, [(r.harmless, r.toxic) for r in more]))
+        languages += [r.lang for r in more]
+    model.calibrate(scores, counts, languages)
     return model
 
 
