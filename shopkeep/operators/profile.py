@@ -38,10 +38,17 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Keep one of each set of rows equal in every column (nulls equal).
 
-    Plans as a partial aggregate before the shuffle, so a row repeated
-    millions of times is collapsed in each map task first.
+    Rows are shuffled before they are compared.  A task that compared the rows
+    it scans would hold nearly all of them, since few rows are repeats, and
+    would need memory by the size of the files.
     """
-    return df.dropDuplicates()
+    # Grouping rewrites fractions (-0.0 equals 0.0), so a shuffle by them would be followed by another.
+    keys = [F.col(f"`{f.name}`") for f in df.schema if not _has_fractions(f.dataType)]
+    return (df.repartition(*keys) if keys else df).dropDuplicates()
+
+
+def _has_fractions(dtype: T.DataType) -> bool:
+    return any(kind in dtype.simpleString() for kind in ("float", "double"))
 
 
 def duplicate_counts(df: DataFrame) -> DataFrame:

@@ -104,3 +104,11 @@ def test_stringify_round_trips_numbers(spark):
     for v, t in zip(values[:-1], texts[:-1]):
         assert "E" not in t
         assert float(t) == v
+
+
+def test_repeated_rows_are_compared_behind_the_only_shuffle(spark):
+    df = spark.range(0, 4, 1, 2).selectExpr("id % 2 AS `a.b`", "CASE WHEN id < 2 THEN 0.0D ELSE -0.0D END AS x")
+    found = profile.drop_duplicate_rows(df)
+    above, *shuffled = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "HashAggregate" in above and len(shuffled) == 1 and "HashAggregate" not in shuffled[0]
+    assert sorted(r["a.b"] for r in found.collect()) == [0, 1]
