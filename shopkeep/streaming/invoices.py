@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shopkeep.functions.dates import hour_of, invoice_time, invoice_time_duckdb
 from shopkeep.functions.money import line_total, sum_or_zero
+from shopkeep.operators.profile import drop_duplicate_rows
 from shopkeep.session import job_dir, path_exists
 from shopkeep.sources.tables import INVOICE_COLUMNS, INVOICE_SCHEMA, table_path
 
@@ -118,17 +119,35 @@ def streaming_hourly_country_sales(spark: SparkSession, data_dir: str) -> DataFr
                           "window_start timestamp_ntz, Country string, sales double, lines bigint")
 
 
+def unseen_lines(lines: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows of ``lines`` that ``seen`` lacks, comparing all invoice columns, nulls equal."""
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in INVOICE_COLUMNS]
+    return lines.alias("new").join(seen.alias("old"), same, "left_anti")
+
+
 def streaming_line_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line passes once; repeats of lines already seen, however
-    far apart, are dropped.  State lives in the checkpoint (RocksDB state
-    store), and the file sink commits each batch exactly once."""
+    far apart, are dropped.
+
+    The stored lines are the memory of the stream: a batch drops its own
+    repeats and is joined with what earlier batches stored, which takes a fraction
+    of the time of looking up each line in a state store.  A batch that is
+    repeated after a stop compares with the same lines and replaces its output.
+    """
     base = job_dir(spark, "streaming_line_dedupe", table_path(data_dir, "invoice_lines"))
-    lines = invoice_stream(spark, data_dir).dropDuplicates(list(INVOICE_COLUMNS))
-    run_to_end(lines.writeStream.format("parquet").outputMode("append")
-               .option("path", f"{base}/distinct_lines")
-               .option("checkpointLocation", f"{base}/checkpoint")
+    place, schema = f"{base}/lines_by_batch", INVOICE_SCHEMA + ", batch_id long"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = drop_duplicate_rows(batch)
+        if path_exists(batch.sparkSession, place):
+            earlier = batch.sparkSession.read.schema(schema).parquet(place).where(F.col("batch_id") < batch_id)
+            lines = unseen_lines(lines, earlier)
+        _replace_batch(lines, place, batch_id)
+
+    run_to_end(invoice_stream(spark, data_dir).writeStream.foreachBatch(write)
+               .option("checkpointLocation", f"{base}/lines_by_batch_checkpoint")
                .trigger(availableNow=True).start())
-    return spark.read.schema(INVOICE_SCHEMA).parquet(f"{base}/distinct_lines")
+    return _read_or_empty(spark, place, schema).select(*INVOICE_COLUMNS)
 
 
 def bad_line_reasons(lines: DataFrame) -> DataFrame:
