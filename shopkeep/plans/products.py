@@ -66,10 +66,14 @@ def product_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:
-    """Distinct (invoice, stock code) of purchase lines with a positive quantity."""
+    """Distinct (invoice, stock code) of purchase lines with a positive quantity.
+
+    Lines are shuffled by invoice first: an invoice repeats few codes, so tasks
+    that compared the lines they scan would hold nearly all of them.
+    """
     return (lines.where(~F.coalesce(is_cancellation(), F.lit(True)) & (F.col("Quantity") > 0)
                         & F.col("StockCode").isNotNull())
-            .select("InvoiceNo", "StockCode").distinct())
+            .select("InvoiceNo", "StockCode").repartition("InvoiceNo").distinct())
 
 
 def product_pairs(spark: SparkSession, data_dir: str, min_invoices: int = 20) -> DataFrame:

@@ -150,3 +150,11 @@ def test_country_history_grows_incrementally(spark, data_root, tmp_path):
     whole = customers.country_runs(customers.seen_countries(src)).collect()
     assert_same_rows(merged, [tuple(r) for r in whole])
     assert_same_rows(rerun, [tuple(r) for r in whole])
+
+
+def test_baskets_are_shuffled_once_by_invoice(spark):
+    lines = spark.createDataFrame([("1", "A", 1), ("1", "A", 2), ("1", "B", 1), ("C2", "A", 1)], "InvoiceNo string, StockCode string, Quantity long")
+    sizes = products.basket_lines(lines).groupBy("InvoiceNo").count()
+    _, *shuffled = sizes._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert len(shuffled) == 1 and "HashAggregate" not in shuffled[0]
+    assert [tuple(r) for r in sizes.collect()] == [("1", 2)]
